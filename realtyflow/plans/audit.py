@@ -135,3 +135,9 @@ def export_key_violations(ws: Workspace) -> DataFrame:
             F.concat_ws(":", "export_file", F.col("line_no").cast("string")).alias("locator")))
     return parts[0].unionByName(parts[1])
 
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export rows and feed records whose listing key is missing or blank."""
+    from realtyflow.plans.sync import feed_key_violations
+    ws = Workspace(spark, source_dir)
+    return export_key_violations(ws).unionByName(feed_key_violations(ws))
