@@ -49,11 +49,15 @@ class CurationReport:
         self.rows_without_rate = rows_without_rate
 
 
+def curate_frame(ws: Workspace, spec: LedgerSpec, raw: DataFrame) -> DataFrame:
+    """Curate a given raw ledger: profile it, drop sparse columns, type, flag and add rates."""
+    rows = missing_rates(raw, [c for c in spec.fields if c in raw.columns]).collect()
+    dropped = sparse_columns({r["column_name"]: r["missing_rate"] for r in rows})
+    return enrich_with_rates(curate(raw, list(dropped)), spec.date_column, monthly_rate_table(ws))
+
+
 def build_curated(ws: Workspace, spec: LedgerSpec) -> DataFrame:
-    rates = ledger_missing_rates(ws, spec)
-    dropped = sparse_columns(rates)
-    curated = curate(ledger(ws, spec), list(dropped))
-    return enrich_with_rates(curated, spec.date_column, monthly_rate_table(ws))
+    return curate_frame(ws, spec, ledger(ws, spec))
 
 
 def curated_ledger(ws: Workspace, spec: LedgerSpec) -> DataFrame:
