@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def file_fingerprint(spark: SparkSession, paths) -> str:
     """Hash of the names, sizes and modification times of files under paths."""
     h = hashlib.sha1()

@@ -24,6 +24,7 @@ from realtyflow.operators.validate import DataValidationError
 from realtyflow.plans.ledgers import ledger
 from realtyflow.schema import KEY, LISTINGS, SOLD, LedgerSpec
 from realtyflow.sources import feed
+from realtyflow.sources.store import is_directory
 from realtyflow.sources.tables import Workspace
 
 ARRIVAL = "_arrival"
@@ -52,10 +53,14 @@ def merge_by_arrival(current: DataFrame, records: DataFrame, fields) -> DataFram
 def page_stream(ws: Workspace, spec: LedgerSpec) -> DataFrame:
     """Landed pages of the ledger as a file stream over the pages table."""
     schema = ws.table(FEED_TABLE).schema
-    return (ws.spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{FEED_TABLE}.parquet")
-            .parquet(ws.source_dir)
-            .filter(F.col("ledger") == spec.name))
+    path = ws.table_path(FEED_TABLE)
+    reader = ws.spark.readStream.schema(schema)
+    if is_directory(ws.spark, path):
+        stream = reader.parquet(path)
+    else:
+        # A file stream watches a folder: watch the table's folder for this file name.
+        stream = reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(ws.source_dir)
+    return stream.filter(F.col("ledger") == spec.name)
 
 
 def _batch_records(pages: DataFrame, spec: LedgerSpec) -> DataFrame:
