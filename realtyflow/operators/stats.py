@@ -24,10 +24,6 @@ STAT_COLUMNS = ("Min", "Max", "Mean", "Median", "P10", "P25", "P50", "P75", "P90
 APPROX_ACCURACY = 10_000
 
 
-def _finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c)
-
-
 def long_values(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """(keep..., Field, value) for the non-null values of each field."""
     stacked = F.inline(F.array(*[F.struct(F.lit(f).alias("Field"),
@@ -182,7 +178,8 @@ def correlations(df: DataFrame, group: str, variables: Sequence[str]) -> DataFra
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i + 1:]]
     aggs = [F.count(F.lit(1)).cast("long").alias("__n")]
     for i, (a, b) in enumerate(pairs):
-        aggs.append(F.when((F.stddev_pop(a) > 0) & (F.stddev_pop(b) > 0), F.corr(a, b))
+        # corr divides by zero under ANSI mode when a side is constant; this gives null.
+        aggs.append(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
                     .alias(f"__c{i}"))
     stacked = F.inline(F.array(*[F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
                                           F.col(f"__c{i}").alias("correlation"))
