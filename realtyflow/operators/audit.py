@@ -16,16 +16,19 @@ from realtyflow.functions.text import is_missing_text
 from realtyflow.schema import (AUDIT_NUMBER_FIELDS, DATE_FIELDS, FLAG_COLUMNS, KEY,
                                LATITUDE_RANGE, LONGITUDE_RANGE)
 
-NUMERIC_RULES = (
-    ("ClosePrice <= 0", F.col("ClosePrice") <= 0),
-    ("LivingArea <= 0", F.col("LivingArea") <= 0),
-    ("DaysOnMarket < 0", F.col("DaysOnMarket") < 0),
-    ("BedroomsTotal < 0", F.col("BedroomsTotal") < 0),
-    ("BathroomsTotalInteger < 0", F.col("BathroomsTotalInteger") < 0),
-)
+def numeric_rules():
+    """Named sanity rules over typed numbers; a null value never meets a rule."""
+    return (
+        ("ClosePrice <= 0", F.col("ClosePrice") <= 0),
+        ("LivingArea <= 0", F.col("LivingArea") <= 0),
+        ("DaysOnMarket < 0", F.col("DaysOnMarket") < 0),
+        ("BedroomsTotal < 0", F.col("BedroomsTotal") < 0),
+        ("BathroomsTotalInteger < 0", F.col("BathroomsTotalInteger") < 0),
+    )
 
 
 def geo_rules(lat_range=LATITUDE_RANGE, lon_range=LONGITUDE_RANGE):
+    """The overlapping parts of the coordinate check; the envelope needs both coordinates."""
     lat, lon = F.col("Latitude"), F.col("Longitude")
     return (
         ("Missing latitude or longitude", lat.isNull() | lon.isNull()),

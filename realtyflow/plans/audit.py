@@ -48,7 +48,7 @@ def flag_trend_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def numeric_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each numeric sanity rule, both ledgers together."""
-    return ops.rule_counts(audit_rows(Workspace(spark, source_dir)), ops.NUMERIC_RULES, "Rule")
+    return ops.rule_counts(audit_rows(Workspace(spark, source_dir)), ops.numeric_rules(), "Rule")
 
 
 def geo_rule_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,3 +141,59 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     from realtyflow.plans.sync import feed_key_violations
     ws = Workspace(spark, source_dir)
     return export_key_violations(ws).unionByName(feed_key_violations(ws))
+
+
+# Reference statements (DuckDB) of what the audit queries return.
+
+def _reference_sql():
+    from realtyflow.plans import sql_text as q
+    rows = f"WITH {q.audit_cte()} SELECT * FROM audit"
+    prevalence = (f"WITH {q.audit_cte()} SELECT Dataset, Flag, TriggeredRows, "
+                  "TriggeredRows / rows AS ShareOfDataset FROM (SELECT Dataset, count(*) AS rows, "
+                  + ", ".join(f"count(*) FILTER (WHERE {f})::BIGINT AS {f}" for f in FLAG_COLUMNS)
+                  + " FROM audit GROUP BY Dataset) UNPIVOT (TriggeredRows FOR Flag IN ("
+                  + ", ".join(FLAG_COLUMNS) + "))")
+    numeric_rules = [("ClosePrice <= 0", "ClosePrice <= 0"), ("LivingArea <= 0", "LivingArea <= 0"),
+                     ("DaysOnMarket < 0", "DaysOnMarket < 0"), ("BedroomsTotal < 0", "BedroomsTotal < 0"),
+                     ("BathroomsTotalInteger < 0", "BathroomsTotalInteger < 0")]
+    geo = [("Missing latitude or longitude", "Latitude IS NULL OR Longitude IS NULL"),
+           ("Latitude or longitude equals zero", "Latitude = 0 OR Longitude = 0"),
+           ("Longitude > 0", "Longitude > 0"),
+           ("Outside approximate California envelope",
+            "Latitude IS NOT NULL AND Longitude IS NOT NULL AND (Latitude NOT BETWEEN 32 AND 42 "
+            "OR Longitude NOT BETWEEN -125 AND -114)")]
+
+    def rules(rs, name):
+        return (f"WITH {q.audit_cte()} " + " UNION ALL ".join(
+            f"SELECT '{n}' AS {name}, count(*) FILTER (WHERE {c})::BIGINT AS TriggeredRows, "
+            f"count(*) FILTER (WHERE {c}) / count(*) AS Share FROM audit" for n, c in rs))
+    any_flag = " OR ".join(FLAG_COLUMNS)
+    preservation = (f"WITH {q.audit_cte()} SELECT Dataset, count(*)::BIGINT AS RowsBefore, "
+                    "count(*)::BIGINT AS RowsAfter, 0::BIGINT AS RowsRemoved, "
+                    f"count(*) FILTER (WHERE {any_flag})::BIGINT AS RowsWithAnyFlag, "
+                    f"count(*) FILTER (WHERE {any_flag}) / count(*) AS FlaggedShare "
+                    "FROM audit GROUP BY Dataset")
+    from realtyflow.schema import AUDIT_NUMBER_FIELDS, DATE_FIELDS
+    specs = [(f, "timestamp", q.ts) for f in DATE_FIELDS] + [(f, "double", q.num) for f in AUDIT_NUMBER_FIELDS]
+
+    def types(cte, name):
+        return " UNION ALL ".join(
+            f"SELECT '{name}' AS Dataset, '{f}' AS Field, '{kind}' AS ResultingType, "
+            f"count(*) FILTER (WHERE NOT {q.missing(f)})::BIGINT AS present_values, "
+            f"count(*) FILTER (WHERE NOT {q.missing(f)} AND {parse(f)} IS NULL)::BIGINT AS lost_values "
+            f"FROM {cte}" for f, kind, parse in specs)
+    type_sql = (f"WITH {q.listings_cte()}, {q.sold_cte()} " + types("listings", "listings")
+                + " UNION ALL " + types("sold", "sold"))
+    unmatched = (f"WITH {q.listings_cte()}, {q.sold_cte()} SELECT s.ListingKey, {q.ts('s.CloseDate')} "
+                 f"AS CloseDate, {q.num('s.ClosePrice')} AS ClosePrice, s.City FROM sold s "
+                 "ANTI JOIN listings l ON s.ListingKey = l.ListingKey")
+    unsold = (f"WITH {q.listings_cte()}, {q.sold_cte()} SELECT l.ListingKey, {q.ts('l.CloseDate')} "
+              f"AS CloseDate, l.MlsStatus FROM listings l ANTI JOIN sold s ON s.ListingKey = l.ListingKey "
+              f"WHERE {q.ts('l.CloseDate')} IS NOT NULL")
+    return (rows, prevalence, rules(numeric_rules, "Rule"), rules(geo, "GeographicCheck"),
+            preservation, type_sql, unmatched, unsold)
+
+
+(QUALITY_AUDIT_ROWS_SQL, FLAG_PREVALENCE_SQL, NUMERIC_RULE_AUDIT_SQL, GEO_RULE_AUDIT_SQL,
+ ROW_PRESERVATION_SUMMARY_SQL, TYPE_AUDIT_SQL, UNMATCHED_SALES_SQL,
+ UNSOLD_WITH_CLOSE_DATE_SQL) = _reference_sql()

@@ -158,3 +158,35 @@ def curation_run_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "ledger string, rows_in long, rows_out long, columns_in long, columns_out long, "
               "sparse_dropped long, rows_without_rate long")
+
+
+# Reference statements (DuckDB) of what the rate and profile queries return.
+
+def _reference_sql():
+    from realtyflow.plans import sql_text as q
+    from realtyflow.schema import REQUIRED_FIELDS, SPARSE_THRESHOLD
+    monthly = f"WITH {q.rates_cte()} SELECT year_month, rate_30yr_fixed FROM monthly"
+    gaps = ("SELECT strftime(try_strptime(observation_date, '%Y-%m-%d'), '%Y-%m') AS year_month, "
+            "count(*)::BIGINT AS weeks, count(*) FILTER (WHERE NOT coalesce(regexp_full_match("
+            + q.strip("MORTGAGE30US") + r", '[+-]?(\d+(\.\d*)?|\.\d+)'), false))::BIGINT AS missing_weeks, "
+            "count(*) FILTER (WHERE coalesce(regexp_full_match(" + q.strip("MORTGAGE30US")
+            + r", '[+-]?(\d+(\.\d*)?|\.\d+)'), false)) > 0 AS has_rate "
+            "FROM rate_observations WHERE try_strptime(observation_date, '%Y-%m-%d') IS NOT NULL "
+            r"AND regexp_full_match(observation_date, '\d{4}-\d{2}-\d{2}') GROUP BY 1")
+
+    def rates_of(cte, name, fields):
+        parts = [f"SELECT '{name}' AS ledger, '{f}' AS column_name, "
+                 f"coalesce(count(*) FILTER (WHERE {q.missing(f)}) / nullif(count(*), 0), 0.0)::DOUBLE "
+                 f"AS missing_rate FROM {cte}" for f in fields]
+        return " UNION ALL ".join(parts)
+    missing = (f"WITH {q.listings_cte()}, {q.sold_cte()} "
+               + rates_of("listings", "listings", LISTINGS.fields) + " UNION ALL "
+               + rates_of("sold", "sold", SOLD.fields))
+    required = ", ".join(f"'{c}'" for c in REQUIRED_FIELDS)
+    sparse = (f"SELECT * FROM ({missing}) WHERE missing_rate > {SPARSE_THRESHOLD} "
+              f"AND column_name NOT IN ({required})")
+    return monthly, gaps, missing, sparse
+
+
+(MONTHLY_MORTGAGE_RATES_SQL, RATE_SERIES_GAPS_SQL, COLUMN_MISSING_RATES_SQL,
+ SPARSE_COLUMN_REPORT_SQL) = _reference_sql()

@@ -55,3 +55,30 @@ def price_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_city_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of sale price per city."""
     return stats.city_price_quantiles(curated_sales(spark, source_dir))
+
+
+# Reference statements (DuckDB) of the exact distribution queries.
+
+def _reference_sql():
+    from realtyflow.plans import sql_text as q
+    from realtyflow.schema import SOLD
+    sales = (f"WITH {q.sold_cte()}, v AS (SELECT ListingKey, {q.num('ClosePrice')} AS ClosePrice, "
+             f"{q.num('LivingArea')} AS LivingArea, {q.num('DaysOnMarket')} AS DaysOnMarket FROM sold) ")
+    stats_sql = sales + " UNION ALL ".join(
+        f"SELECT '{f}' AS Field, min({f}) AS Min, max({f}) AS Max, avg({f}) AS Mean, "
+        f"quantile_cont({f}, 0.5) AS Median, quantile_cont({f}, 0.1) AS P10, "
+        f"quantile_cont({f}, 0.25) AS P25, quantile_cont({f}, 0.5) AS P50, "
+        f"quantile_cont({f}, 0.75) AS P75, quantile_cont({f}, 0.9) AS P90 FROM v" for f in SALE_FIELDS)
+    box = sales + (
+        ", q AS (SELECT quantile_cont(ClosePrice, 0.25) AS q1, quantile_cont(ClosePrice, 0.5) AS med, "
+        "quantile_cont(ClosePrice, 0.75) AS q3 FROM v) "
+        "SELECT count(ClosePrice)::BIGINT AS n, any_value(q1) AS q1, any_value(med) AS median, "
+        "any_value(q3) AS q3, any_value(q3 - q1) AS iqr, "
+        "min(ClosePrice) FILTER (WHERE ClosePrice >= q1 - 1.5 * (q3 - q1)) AS lower_whisker, "
+        "max(ClosePrice) FILTER (WHERE ClosePrice <= q3 + 1.5 * (q3 - q1)) AS upper_whisker, "
+        "count(*) FILTER (WHERE ClosePrice < q1 - 1.5 * (q3 - q1) OR ClosePrice > q3 + 1.5 * (q3 - q1))::BIGINT "
+        "AS outliers FROM v, q")
+    return stats_sql, box
+
+
+DISTRIBUTION_STATS_SQL, CLOSE_PRICE_BOX_SUMMARY_SQL = _reference_sql()

@@ -110,3 +110,29 @@ def listing_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max("export_file").alias("last_file"),
         F.max(F.struct("export_file", "line_no")).getField("line_no").cast("long").alias("last_line"),
     )
+
+
+# Reference statements (DuckDB) of what the backfill queries return.
+
+def _reference_sql():
+    from realtyflow.plans import sql_text as q
+    listings = f"WITH {q.listings_cte()} {q.long_ledger('listings', LISTINGS.fields)}"
+    sold = f"WITH {q.sold_cte()} {q.long_ledger('sold', SOLD.fields)}"
+
+    def stats(table, prefix, name, width):
+        return (f"SELECT '{name}' AS ledger, count(DISTINCT export_file)::BIGINT AS files_read, "
+                f"count(*)::BIGINT AS rows_in, count(DISTINCT {q.strip(KEY)})::BIGINT AS rows_out, "
+                f"(count(*) - count(DISTINCT {q.strip(KEY)}))::BIGINT AS duplicates_removed, "
+                f"{width}::BIGINT AS columns_out FROM {table} WHERE starts_with(export_file, '{prefix}')")
+    run_stats = (stats("listing_exports", LISTINGS.prefix, "listings", len(LISTINGS.fields))
+                 + " UNION ALL " + stats("sold_exports", SOLD.prefix, "sold", len(SOLD.fields)))
+    revisions = (f"SELECT {q.strip(KEY)} AS ListingKey, count(*)::BIGINT AS rows, "
+                 "count(DISTINCT export_file)::BIGINT AS files, min(export_file) AS first_file, "
+                 "max(export_file) AS last_file, "
+                 "arg_max(line_no, (export_file, line_no))::BIGINT AS last_line "
+                 f"FROM listing_exports WHERE starts_with(export_file, '{LISTINGS.prefix}') GROUP BY 1")
+    return listings, sold, run_stats, revisions
+
+
+(BACKFILL_LISTINGS_LEDGER_SQL, BACKFILL_SOLD_LEDGER_SQL, BACKFILL_RUN_STATISTICS_SQL,
+ LISTING_REVISION_SUMMARY_SQL) = _reference_sql()

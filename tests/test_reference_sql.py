@@ -1,0 +1,77 @@
+"""Each query against its DuckDB reference statement over the sf0.01 tables."""
+
+import datetime
+import math
+import os
+
+import duckdb
+import pytest
+
+from realtyflow.plans import audit, curation, explore, ledgers, publish, sync
+
+CASES = [
+    ("backfill_listings_ledger", ledgers.backfill_listings_ledger, ledgers.BACKFILL_LISTINGS_LEDGER_SQL),
+    ("backfill_sold_ledger", ledgers.backfill_sold_ledger, ledgers.BACKFILL_SOLD_LEDGER_SQL),
+    ("backfill_run_statistics", ledgers.backfill_run_statistics, ledgers.BACKFILL_RUN_STATISTICS_SQL),
+    ("listing_revision_summary", ledgers.listing_revision_summary, ledgers.LISTING_REVISION_SUMMARY_SQL),
+    ("monthly_mortgage_rates", curation.monthly_mortgage_rates, curation.MONTHLY_MORTGAGE_RATES_SQL),
+    ("rate_series_gaps", curation.rate_series_gaps, curation.RATE_SERIES_GAPS_SQL),
+    ("column_missing_rates", curation.column_missing_rates, curation.COLUMN_MISSING_RATES_SQL),
+    ("sparse_column_report", curation.sparse_column_report, curation.SPARSE_COLUMN_REPORT_SQL),
+    ("quality_audit_rows", audit.quality_audit_rows, audit.QUALITY_AUDIT_ROWS_SQL),
+    ("flag_prevalence", audit.flag_prevalence, audit.FLAG_PREVALENCE_SQL),
+    ("numeric_rule_audit", audit.numeric_rule_audit, audit.NUMERIC_RULE_AUDIT_SQL),
+    ("geo_rule_audit", audit.geo_rule_audit, audit.GEO_RULE_AUDIT_SQL),
+    ("row_preservation_summary", audit.row_preservation_summary, audit.ROW_PRESERVATION_SUMMARY_SQL),
+    ("type_audit", audit.type_audit, audit.TYPE_AUDIT_SQL),
+    ("unmatched_sales", audit.unmatched_sales, audit.UNMATCHED_SALES_SQL),
+    ("unsold_with_close_date", audit.unsold_with_close_date, audit.UNSOLD_WITH_CLOSE_DATE_SQL),
+    ("publish_market_metrics", publish.publish_market_metrics, publish.PUBLISH_MARKET_METRICS_SQL),
+    ("ledger_high_water_marks", sync.ledger_high_water_marks, sync.LEDGER_HIGH_WATER_MARKS_SQL),
+    ("distribution_stats", explore.distribution_stats, explore.DISTRIBUTION_STATS_SQL),
+    ("close_price_box_summary", explore.close_price_box_summary, explore.CLOSE_PRICE_BOX_SUMMARY_SQL),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+@pytest.fixture(scope="module")
+def sf_dir():
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{root}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def duck(sf_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("listing_exports", "sold_exports", "feed_pages", "rate_observations"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, sf_dir, duck, name, query, sql):
+    df = query(spark, sf_dir)
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    rel = duck.execute(sql)
+    cols = [d[0] for d in rel.description]
+    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    assert df.columns == cols
+    assert len(got) == len(want)
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches[:5]
