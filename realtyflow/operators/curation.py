@@ -17,18 +17,22 @@ from realtyflow.schema import (DASHBOARD_FIELDS, DATE_FIELDS, NUMBER_FIELDS, REQ
 def missing_rates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, missing_rate) for each column: missing values over rows.
 
-    One pass computes every column's count; an empty table gives 0.0.
+    The columns are unpivoted into (column_name, value) and counted with one
+    grouped aggregate, partially aggregated per partition, which plans far
+    smaller than one aggregate expression per column. An empty table gives
+    0.0.
     """
     columns = list(df.columns if columns is None else columns)
-    counts = df.agg(F.count(F.lit(1)).alias("__rows"),
-                    *[F.count_if(is_missing_text(F.col(c))).alias(f"__m{i}")
-                      for i, c in enumerate(columns)])
-    stack = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.coalesce(F.try_divide(F.col(f"__m{i}").cast("double"), F.col("__rows")),
-                            F.lit(0.0)).alias("missing_rate"))
-        for i, c in enumerate(columns)]))
-    return counts.select(stack)
+    values = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
+        [], columns, "column_name", "value")
+    counts = values.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(is_missing_text(F.col("value"))).alias("__missing"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.try_divide(F.col("__missing").cast("double"), F.col("__rows")),
+                   F.lit(0.0)).alias("missing_rate"))
 
 
 def sparse_columns(rates: dict[str, float], threshold: float = SPARSE_THRESHOLD,

@@ -145,32 +145,31 @@ def iqr_flags(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 def kernel_density(df: DataFrame, fields: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density of each field on an evenly spaced grid from min to max.
 
-    Bandwidth is the sample standard deviation times n^(-1/5). The sums over
-    values are plain aggregate expressions, partially aggregated on each
-    partition, so no value-by-grid-point rows are ever built.
+    Bandwidth is the sample standard deviation times n^(-1/5). Each value is
+    expanded over the grid inside one pipelined stage and summed by a
+    partial aggregate per partition, so only (field, grid point) partial
+    sums are shuffled. Grid parameters are one small row per field.
     """
     ranges = field_ranges(df, fields)
     spark = df.sparkSession
     usable = [f for f in fields if ranges[f][0] and ranges[f][1] < ranges[f][2]]
-    schema = "Field string, j int, x double, density double"
     if not usable:
-        return spark.createDataFrame([], schema)
-    aggs, grid = [], []
-    for f in usable:
-        n, lo, hi, sd = ranges[f]
-        h = sd * n ** (-0.2)
-        c = F.col(f).cast("double")
-        for j in range(points):
-            x = lo + j * (hi - lo) / (points - 1)
-            z = (F.lit(x) - c) / F.lit(h)
-            aggs.append(F.sum(F.exp(F.lit(-0.5) * z * z)).alias(f"{f}__{j}"))
-            grid.append((f, j, x, n * h * math.sqrt(2 * math.pi)))
-    sums = df.agg(*aggs)
-    stacked = F.inline(F.array(*[
-        F.struct(F.lit(f).alias("Field"), F.lit(j).alias("j"), F.lit(x).alias("x"),
-                 (F.coalesce(F.col(f"{f}__{j}"), F.lit(0.0)) / F.lit(norm)).alias("density"))
-        for (f, j, x, norm) in grid]))
-    return sums.select(stacked)
+        return spark.createDataFrame([], "Field string, j int, x double, density double")
+    params = spark.createDataFrame(
+        [(f, ranges[f][1], (ranges[f][2] - ranges[f][1]) / (points - 1),
+          ranges[f][3] * ranges[f][0] ** (-0.2), float(ranges[f][0])) for f in usable],
+        "Field string, lo double, step double, h double, n double")
+    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
+    expanded = (long_values(df, usable).join(F.broadcast(params), "Field")
+                .select("Field", "value", "lo", "step", "h", "n", grid)
+                .withColumn("x", F.col("lo") + F.col("j") * F.col("step")))
+    z = (F.col("x") - F.col("value")) / F.col("h")
+    sums = expanded.groupBy("Field", "j").agg(
+        F.first("x").alias("x"), F.first("h").alias("h"), F.first("n").alias("n"),
+        F.sum(F.exp(F.lit(-0.5) * z * z)).alias("s"))
+    return sums.select("Field", F.col("j").cast("int"), "x",
+                       (F.col("s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))))
+                       .alias("density"))
 
 
 def correlations(df: DataFrame, group: str, variables: Sequence[str]) -> DataFrame:
