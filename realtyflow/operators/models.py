@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -204,13 +205,16 @@ def kmeans_segments(zscores: DataFrame, k: int = 4, seed: int = 42, starts: int
     zcols = [c for c in zscores.columns if c.endswith("_z")]
     data = VectorAssembler(inputCols=zcols, outputCol="features").transform(zscores).persist()
     try:
-        best = None
-        for i in range(starts):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-6,
+        def fit(start: int):
+            model = KMeans(k=k, seed=seed + start, maxIter=max_iter, tol=1e-6,
                            featuresCol="features", predictionCol="raw_cluster").fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
+            return model.summary.trainingCost, start, model
+        # The starts are independent Spark jobs; submitting them together keeps
+        # the executors busy between the short iterations of each fit.
+        with ThreadPoolExecutor(max_workers=min(starts, 4)) as pool:
+            fits = list(pool.map(fit, range(starts)))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        best = (best[0], best[2])
         centers = best[1].clusterCenters()
         order = sorted(range(len(centers)), key=lambda c: (centers[c][0], c))
         renumber = {old: new for new, old in enumerate(order)}
