@@ -136,3 +136,28 @@ def _reference_sql():
 
 (BACKFILL_LISTINGS_LEDGER_SQL, BACKFILL_SOLD_LEDGER_SQL, BACKFILL_RUN_STATISTICS_SQL,
  LISTING_REVISION_SUMMARY_SQL) = _reference_sql()
+
+
+def backfill_from_csv(spark: SparkSession, csv_dir: str, spec: LedgerSpec,
+                      prefix: str | None = None, root: str | None = None):
+    """Rebuild a ledger from a folder of monthly CSV exports; return (ledger, statistics row).
+
+    Files are matched by the prefix and read by header; the later file, then
+    the later line, wins. The ledger is published as a new version with a
+    CSV export beside it, under the workspace of the CSV folder.
+    """
+    from realtyflow.sources.csv_exports import list_files, monthly_export_rows
+    prefix = spec.prefix if prefix is None else prefix
+    ws = Workspace(spark, csv_dir, root)
+    rows = export_rows(monthly_export_rows(spark, csv_dir, prefix), spec, prefix)
+    bad = rows.select(KEY).filter(is_blank(KEY)).limit(1).count()
+    if bad:
+        raise DataValidationError(f"{csv_dir}: {KEY} is null or blank in at least one row")
+    name = _ledger_name(spec, prefix)
+    out = ws.output(name)
+    out.publish(build_ledger(rows, spec))
+    published = out.read()
+    ws.output(name + "_csv", fmt="csv").publish(published.select(*spec.fields))
+    stats = backfill_statistics(rows, spec).withColumn(
+        "files_read", F.lit(len(list_files(spark, csv_dir, prefix))).cast("long"))
+    return published, stats
