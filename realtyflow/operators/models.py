@@ -68,7 +68,9 @@ def fixed_size_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
 
 def rate_band(sample: DataFrame) -> DataFrame:
     """Low rate at or below the sample's median rate (over rows), else high rate."""
-    cutoff = sample.agg(F.percentile(RATE, 0.5).alias("c")).first()["c"]
+    from realtyflow.operators.quantiles import exact_quantiles
+    found = exact_quantiles(sample, [], RATE, [0.5])
+    cutoff = found[()][1][0] if found else None
     return sample.select(KEY, RATE, F.lit(cutoff).cast("double").alias("cutoff"),
                          F.when(F.col(RATE) <= F.lit(cutoff), "Low rate").otherwise("High rate")
                           .alias("MortgageRateBand"))

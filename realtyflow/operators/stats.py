@@ -1,11 +1,9 @@
 """Distribution statistics of typed numeric columns.
 
 Quantiles are exact and interpolate linearly between order statistics (the
-p quantile of n sorted values sits at position p (n - 1)), through Spark's
-``percentile`` aggregate, whose state is a map of distinct values to counts:
-memory grows with the number of distinct values of a column, not with its
-rows. Approximate variants use ``percentile_approx`` for columns with very
-many distinct values.
+p quantile of n sorted values sits at position p (n - 1)); see
+``realtyflow.operators.quantiles`` for how they stay bounded per task.
+Approximate variants use ``percentile_approx``.
 
 Every statistic is one aggregate pass; values that later passes need (fences,
 ranges, bandwidths) are a few numbers per column read back to the driver.
@@ -19,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from realtyflow.operators import quantiles
+
 QUANTILES = (0.5, 0.1, 0.25, 0.5, 0.75, 0.9)
 STAT_COLUMNS = ("Min", "Max", "Mean", "Median", "P10", "P25", "P50", "P75", "P90")
 APPROX_ACCURACY = 10_000
@@ -35,23 +35,34 @@ def long_values(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = ())
 def distribution_stats(df: DataFrame, fields: Sequence[str], group: Sequence[str] = (),
                        approximate: bool = False,
                        accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Min, Max, Mean, Median and P10..P90 per field (and group), nulls dropped per field."""
+    """Min, Max, Mean, Median and P10..P90 per field (and group), nulls dropped per field.
+
+    A field (or group) without values gives a row of nulls when there is no
+    grouping; grouped results only list groups that have values.
+    """
     values = long_values(df, fields, group)
+    keys = [*group, "Field"]
+    names = ["Median", "P10", "P25", "P50", "P75", "P90"]
+    spark = df.sparkSession
     if approximate:
-        q = F.percentile_approx("value", list(QUANTILES), accuracy)
+        agg = values.groupBy(*keys).agg(
+            F.min("value").alias("Min"), F.max("value").alias("Max"),
+            F.avg("value").alias("Mean"),
+            F.percentile_approx("value", list(QUANTILES), accuracy).alias("__q"))
+        out = agg.select(*keys, "Min", "Max", "Mean",
+                         *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(names)])
     else:
-        q = F.percentile("value", list(QUANTILES))
-    agg = values.groupBy(*group, "Field").agg(
-        F.min("value").alias("Min"), F.max("value").alias("Max"), F.avg("value").alias("Mean"),
-        q.alias("__q"))
-    out = agg.select(*group, "Field", "Min", "Max", "Mean",
-                     *[F.col("__q")[i].cast("double").alias(n)
-                       for i, n in enumerate(["Median", "P10", "P25", "P50", "P75", "P90"])])
+        found = quantiles.exact_quantiles(
+            values, keys, "value", QUANTILES,
+            extra={"Min": F.min("__v"), "Max": F.max("__v"), "Mean": F.avg("__v")})
+        schema = ", ".join([f"`{k}` string" for k in keys]
+                           + [f"{c} double" for c in STAT_COLUMNS])
+        rows = [(*k, x["Min"], x["Max"], x["Mean"], *qs) for k, (_, qs, x) in found.items()]
+        out = spark.createDataFrame(rows, schema)
     if group:
-        return out
-    spark = df.sparkSession
-    names = spark.createDataFrame([(f,) for f in fields], "Field string")
-    return names.join(out, "Field", "left").select("Field", *STAT_COLUMNS)
+        return out.select(*keys, *STAT_COLUMNS)
+    fields_df = spark.createDataFrame([(f,) for f in fields], "Field string")
+    return fields_df.join(out, "Field", "left").select("Field", *STAT_COLUMNS)
 
 
 def field_ranges(df: DataFrame, fields: Sequence[str]) -> dict:
@@ -101,9 +112,8 @@ def histograms(df: DataFrame, fields: Sequence[str], bins: int = 50) -> DataFram
 
 def exact_quantiles(df: DataFrame, fields: Sequence[str], probs: Sequence[float]) -> dict:
     """{field: [quantile for each p]} with linear interpolation; None for an empty field."""
-    row = df.agg(*[F.percentile(F.col(f).cast("double"), list(probs)).alias(f)
-                   for f in fields]).first()
-    return {f: (list(row[f]) if row[f] is not None else None) for f in fields}
+    found = quantiles.exact_quantiles(long_values(df, fields), ["Field"], "value", probs)
+    return {f: (found[(f,)][1] if (f,) in found else None) for f in fields}
 
 
 def box_summary(df: DataFrame, field: str) -> DataFrame:
