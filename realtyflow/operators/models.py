@@ -53,17 +53,29 @@ def model_features(curated: DataFrame) -> DataFrame:
     return curated.select(*cols).filter(complete)
 
 
-def fixed_size_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
+def fixed_size_sample(df: DataFrame, n: int, seed: int = 42, slack: float = 2.0) -> DataFrame:
     """Exactly n rows: those with the smallest md5 of 'seed:ListingKey', ties by key.
 
     The rank depends only on the key, so the sample does not depend on
-    partitioning. This plans as a top-n: each partition keeps its n best
-    rows before one merge.
+    partitioning. md5 is uniform, so rows whose hash prefix falls below the
+    share ``slack * n / rows`` of the prefix space are a candidate set of
+    about ``slack * n`` rows; every row outside it hashes higher than every
+    row inside, so if it holds at least n rows the n smallest are all in it
+    and the final top-n merges only the candidates, not n rows from every
+    partition. Otherwise the whole input is ranked.
     """
-    if df.limit(n).count() < n:
-        raise SampleTooSmall(f"fewer than {n} complete rows to sample")
+    total = df.count()
+    if total < n:
+        raise SampleTooSmall(f"fewer than {n} complete rows to sample ({total})")
     rank = F.md5(F.concat(F.lit(f"{seed}:"), F.col(KEY)))
-    return df.withColumn("__rank", rank).orderBy("__rank", KEY).limit(n).drop("__rank")
+    ranked = df.withColumn("__rank", rank)
+    share = min(1.0, slack * n / total + 8.0 * math.sqrt(n) / total)
+    if share < 1.0:
+        prefix = F.conv(F.substring("__rank", 1, 8), 16, 10).cast("long")
+        candidates = ranked.filter(prefix < F.lit(int(share * (1 << 32))))
+        if candidates.count() >= n:
+            ranked = candidates
+    return ranked.orderBy("__rank", KEY).limit(n).drop("__rank")
 
 
 def rate_band(sample: DataFrame) -> DataFrame:

@@ -70,3 +70,13 @@ def quality_projection(ledger: DataFrame, dataset: str) -> DataFrame:
         cols.append((parse_number(f) if f in ledger.columns
                      else F.lit(None).cast("double")).alias(f))
     return add_quality_flags(ledger.select(*cols))
+
+
+def duration_view(flagged: DataFrame) -> DataFrame:
+    """Rows fit for duration measures: impossible timelines left out, nothing else."""
+    return flagged.filter(~F.col("negative_timeline_flag"))
+
+
+def spatial_view(flagged: DataFrame) -> DataFrame:
+    """Rows fit for spatial measures: invalid coordinates left out, nothing else."""
+    return flagged.filter(~F.col("invalid_coordinates_flag"))

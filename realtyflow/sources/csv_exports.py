@@ -107,3 +107,9 @@ def read_ledger_csv(spark: SparkSession, path: str, fields) -> DataFrame:
     df = (spark.read.schema(_text_schema(header)).option("header", True)
           .option("multiLine", True).option("escape", '"').csv(files))
     return align_fields(df, fields)
+
+
+def read_rate_series_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A landed weekly rate series CSV (observation_date, MORTGAGE30US) as text."""
+    return (spark.read.option("header", True).option("escape", '"')
+            .schema("observation_date string, MORTGAGE30US string").csv(path))

@@ -187,3 +187,19 @@ def test_curate_and_publish_jobs(spark, tables):
     assert wide_long.select("ListingKey").distinct().count() == 2
     row = wide_long.filter((F.col("ListingKey") == "a") & (F.col("column") == "ClosePrice_sold")).first()
     assert row["number_value"] == 110.0 and row["text_value"] is None
+
+
+def test_city_centroids_leave_out_invalid_coordinates_only(spark, tables):
+    from realtyflow.plans import audit
+    # Made-up listings for the test; the third has a lost longitude sign.
+    tables.exports("listing_exports", [
+        {"export_file": "listings_202601.csv", "line_no": 2, "ListingKey": "a", "City": "Irvine ",
+         "Latitude": "33.0", "Longitude": "-117.0"},
+        {"export_file": "listings_202601.csv", "line_no": 3, "ListingKey": "b", "City": "Irvine",
+         "Latitude": "35.0", "Longitude": "-119.0"},
+        {"export_file": "listings_202601.csv", "line_no": 4, "ListingKey": "c", "City": "Irvine",
+         "Latitude": "34.0", "Longitude": "118.0"}])
+    tables.exports("sold_exports", [], ledger="sold")
+    got = [r.asDict() for r in audit.city_coordinate_centroids(spark, tables.dir).collect()]
+    assert got == [{"Dataset": "listings", "City": "Irvine", "rows_total": 3, "rows_located": 2,
+                    "mean_latitude": 34.0, "mean_longitude": -118.0}]
