@@ -222,3 +222,34 @@ def city_coordinate_centroids(spark: SparkSession, source_dir: str) -> DataFrame
         "Dataset", "City", "rows_total",
         F.coalesce("rows_located", F.lit(0)).cast("long").alias("rows_located"),
         "mean_latitude", "mean_longitude")
+
+
+def _more_reference_sql():
+    from realtyflow.plans import sql_text as q
+    trend = (f"WITH {q.audit_cte()} SELECT Dataset, Month, Flag, rows, triggered, "
+             "triggered / rows AS share FROM (SELECT Dataset, strftime(ListingContractDate, '%Y-%m') "
+             "AS Month, count(*)::BIGINT AS rows, "
+             + ", ".join(f"count(*) FILTER (WHERE {f})::BIGINT AS {f}" for f in FLAG_COLUMNS)
+             + " FROM audit GROUP BY ALL) UNPIVOT (triggered FOR Flag IN ("
+             + ", ".join(FLAG_COLUMNS) + "))")
+    queue = (f"WITH {q.audit_cte()}, flagged AS (SELECT * FROM audit WHERE invalid_coordinates_flag), "
+             "rep AS (SELECT Dataset, Latitude, Longitude FROM flagged GROUP BY ALL HAVING count(*) >= 2) "
+             "SELECT Dataset, ListingKey, 'non_positive_price' AS reason FROM audit "
+             "WHERE ClosePrice <= 0 OR OriginalListPrice <= 0 UNION "
+             "SELECT f.Dataset, f.ListingKey, 'repeated_invalid_coordinates' FROM flagged f "
+             "SEMI JOIN rep r ON f.Dataset = r.Dataset AND f.Latitude IS NOT DISTINCT FROM r.Latitude "
+             "AND f.Longitude IS NOT DISTINCT FROM r.Longitude")
+    key = q.strip(KEY)
+    feed_key = q.strip("json_extract_string(body, '$.value[' || i || '].ListingKey')")
+    violations = (
+        f"SELECT 'listing_exports' AS source, export_file || ':' || line_no AS locator "
+        f"FROM listing_exports WHERE {key} IS NULL OR {key} = '' UNION ALL "
+        f"SELECT 'sold_exports', export_file || ':' || line_no FROM sold_exports "
+        f"WHERE {key} IS NULL OR {key} = '' UNION ALL "
+        "SELECT 'feed_pages', page_id || ':' || i FROM feed_pages, "
+        "unnest(range(coalesce(json_array_length(body, '$.value'), 0)::BIGINT)) t(i) "
+        f"WHERE {feed_key} IS NULL OR {feed_key} = ''")
+    return trend, queue, violations
+
+
+FLAG_TREND_BY_MONTH_SQL, REVIEW_QUEUE_SQL, KEY_VIOLATIONS_SQL = _more_reference_sql()

@@ -190,3 +190,18 @@ def _reference_sql():
 
 (MONTHLY_MORTGAGE_RATES_SQL, RATE_SERIES_GAPS_SQL, COLUMN_MISSING_RATES_SQL,
  SPARSE_COLUMN_REPORT_SQL) = _reference_sql()
+
+
+def _coverage_reference_sql():
+    from realtyflow.plans import sql_text as q
+    return (f"WITH {q.listings_cte()}, {q.sold_cte()}, {q.rates_cte()} "
+            "SELECT 'listings' AS ledger, count(*)::BIGINT AS total_rows, "
+            "count(*) FILTER (WHERE m.rate_30yr_fixed IS NULL)::BIGINT AS rows_without_rate "
+            "FROM listings l LEFT JOIN monthly m ON m.year_month = strftime("
+            + q.ts("l.ListingContractDate") + ", '%Y-%m') UNION ALL "
+            "SELECT 'sold', count(*)::BIGINT, count(*) FILTER (WHERE m.rate_30yr_fixed IS NULL)::BIGINT "
+            "FROM sold s LEFT JOIN monthly m ON m.year_month = strftime(" + q.ts("s.CloseDate")
+            + ", '%Y-%m')")
+
+
+RATE_COVERAGE_SQL = _coverage_reference_sql()

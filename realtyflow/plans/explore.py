@@ -82,3 +82,30 @@ def _reference_sql():
 
 
 DISTRIBUTION_STATS_SQL, CLOSE_PRICE_BOX_SUMMARY_SQL = _reference_sql()
+
+
+def _more_reference_sql():
+    from realtyflow.plans import sql_text as q
+    sales = (f"WITH {q.sold_cte()}, v AS (SELECT ListingKey, {q.num('ClosePrice')} AS ClosePrice, "
+             f"{q.num('LivingArea')} AS LivingArea, {q.num('DaysOnMarket')} AS DaysOnMarket FROM sold)")
+    fences = ", ".join(f"quantile_cont({f}, 0.25) AS {f}_q1, quantile_cont({f}, 0.75) AS {f}_q3"
+                       for f in SALE_FIELDS)
+    flags = ", ".join(
+        f"coalesce({f} < {f}_q1 - 1.5 * ({f}_q3 - {f}_q1) OR {f} > {f}_q3 + 1.5 * ({f}_q3 - {f}_q1), "
+        f"false) AS {f}_outlier" for f in SALE_FIELDS)
+    iqr = f"{sales}, q AS (SELECT {fences} FROM v) SELECT ListingKey, {flags} FROM v, q"
+    hist_parts = []
+    for f in SALE_FIELDS:
+        hist_parts.append(
+            f"SELECT '{f}' AS Field, b.i::INT AS bin, r.lo + (b.i - 1) * r.w AS lower, "
+            f"r.lo + b.i * r.w AS upper, count(v.{f})::BIGINT AS count "
+            f"FROM (SELECT min({f}) AS lo, (max({f}) - min({f})) / 50 AS w FROM v) r "
+            "CROSS JOIN range(1, 51) b(i) "
+            f"LEFT JOIN v ON v.{f} IS NOT NULL AND (CASE WHEN r.w = 0 THEN 1 ELSE "
+            f"least(greatest(floor((v.{f} - r.lo) / r.w)::INT + 1, 1), 50) END) = b.i "
+            "WHERE r.lo IS NOT NULL GROUP BY ALL")
+    hist = f"{sales} " + " UNION ALL ".join(hist_parts)
+    return iqr, hist
+
+
+IQR_OUTLIERS_SQL, DISTRIBUTION_HISTOGRAMS_SQL = _more_reference_sql()

@@ -122,3 +122,13 @@ def audit_projection(cte: str, dataset: str) -> str:
 def audit_cte(name: str = "audit") -> str:
     return (f"{listings_cte()}, {sold_cte()}, {name} AS ({audit_projection('listings', 'listings')} "
             f"UNION ALL {audit_projection('sold', 'sold')})")
+
+
+def feed_records_sql(fields) -> str:
+    """Feed records, one row per element of each page's value array, fields as text."""
+    cols = []
+    for f in fields:
+        e = f"json_extract_string(body, '$.value[' || i || '].{f}')"
+        cols.append(f"{strip(e) if f == KEY else e} AS {f}")
+    return ("SELECT page_id, i::BIGINT AS position, ledger, batch_id, page_no, " + ", ".join(cols)
+            + " FROM feed_pages, unnest(range(coalesce(json_array_length(body, '$.value'), 0)::BIGINT)) t(i)")

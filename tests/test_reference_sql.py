@@ -30,6 +30,13 @@ CASES = [
     ("ledger_high_water_marks", sync.ledger_high_water_marks, sync.LEDGER_HIGH_WATER_MARKS_SQL),
     ("distribution_stats", explore.distribution_stats, explore.DISTRIBUTION_STATS_SQL),
     ("close_price_box_summary", explore.close_price_box_summary, explore.CLOSE_PRICE_BOX_SUMMARY_SQL),
+    ("flag_trend_by_month", audit.flag_trend_by_month, audit.FLAG_TREND_BY_MONTH_SQL),
+    ("review_queue", audit.review_queue, audit.REVIEW_QUEUE_SQL),
+    ("key_violations", audit.key_violations, audit.KEY_VIOLATIONS_SQL),
+    ("feed_records", sync.feed_records, sync.FEED_RECORDS_SQL),
+    ("iqr_outliers", explore.iqr_outliers, explore.IQR_OUTLIERS_SQL),
+    ("distribution_histograms", explore.distribution_histograms, explore.DISTRIBUTION_HISTOGRAMS_SQL),
+    ("rate_coverage", curation.rate_coverage, curation.RATE_COVERAGE_SQL),
 ]
 
 
