@@ -128,7 +128,10 @@ def feed_records_sql(fields) -> str:
     """Feed records, one row per element of each page's value array, fields as text."""
     cols = []
     for f in fields:
-        e = f"json_extract_string(body, '$.value[' || i || '].{f}')"
+        e = f"json_extract_string(elem, '$.{f}')"
         cols.append(f"{strip(e) if f == KEY else e} AS {f}")
-    return ("SELECT page_id, i::BIGINT AS position, ledger, batch_id, page_no, " + ", ".join(cols)
-            + " FROM feed_pages, unnest(range(coalesce(json_array_length(body, '$.value'), 0)::BIGINT)) t(i)")
+    return ("SELECT page_id, (pos - 1)::BIGINT AS position, ledger, batch_id, page_no, "
+            + ", ".join(cols) + " FROM (SELECT page_id, ledger, batch_id, page_no, "
+            "unnest(items) AS elem, generate_subscripts(items, 1) AS pos FROM ("
+            "SELECT page_id, ledger, batch_id, page_no, json_extract(body, '$.value[*]') AS items "
+            "FROM feed_pages))")
