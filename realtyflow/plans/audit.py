@@ -143,9 +143,9 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return export_key_violations(ws).unionByName(feed_key_violations(ws))
 
 
-# Reference statements (DuckDB) of what the audit queries return.
+# DuckDB statements of what the audit queries return.
 
-def _reference_sql():
+def _duckdb_sql():
     from realtyflow.plans import sql_text as q
     rows = f"WITH {q.audit_cte()} SELECT * FROM audit"
     prevalence = (f"WITH {q.audit_cte()} SELECT Dataset, Flag, TriggeredRows, "
@@ -196,7 +196,7 @@ def _reference_sql():
 
 (QUALITY_AUDIT_ROWS_SQL, FLAG_PREVALENCE_SQL, NUMERIC_RULE_AUDIT_SQL, GEO_RULE_AUDIT_SQL,
  ROW_PRESERVATION_SUMMARY_SQL, TYPE_AUDIT_SQL, UNMATCHED_SALES_SQL,
- UNSOLD_WITH_CLOSE_DATE_SQL) = _reference_sql()
+ UNSOLD_WITH_CLOSE_DATE_SQL) = _duckdb_sql()
 
 
 def city_coordinate_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def city_coordinate_centroids(spark: SparkSession, source_dir: str) -> DataFrame
         "mean_latitude", "mean_longitude")
 
 
-def _more_reference_sql():
+def _more_duckdb_sql():
     from realtyflow.plans import sql_text as q
     trend = (f"WITH {q.audit_cte()} SELECT Dataset, Month, Flag, rows, triggered, "
              "triggered / rows AS share FROM (SELECT Dataset, strftime(ListingContractDate, '%Y-%m') "
@@ -252,4 +252,4 @@ def _more_reference_sql():
     return trend, queue, violations
 
 
-FLAG_TREND_BY_MONTH_SQL, REVIEW_QUEUE_SQL, KEY_VIOLATIONS_SQL = _more_reference_sql()
+FLAG_TREND_BY_MONTH_SQL, REVIEW_QUEUE_SQL, KEY_VIOLATIONS_SQL = _more_duckdb_sql()

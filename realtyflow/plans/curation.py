@@ -160,9 +160,9 @@ def curation_run_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
               "sparse_dropped long, rows_without_rate long")
 
 
-# Reference statements (DuckDB) of what the rate and profile queries return.
+# DuckDB statements of what the rate and profile queries return.
 
-def _reference_sql():
+def _duckdb_sql():
     from realtyflow.plans import sql_text as q
     from realtyflow.schema import REQUIRED_FIELDS, SPARSE_THRESHOLD
     monthly = f"WITH {q.rates_cte()} SELECT year_month, rate_30yr_fixed FROM monthly"
@@ -189,10 +189,10 @@ def _reference_sql():
 
 
 (MONTHLY_MORTGAGE_RATES_SQL, RATE_SERIES_GAPS_SQL, COLUMN_MISSING_RATES_SQL,
- SPARSE_COLUMN_REPORT_SQL) = _reference_sql()
+ SPARSE_COLUMN_REPORT_SQL) = _duckdb_sql()
 
 
-def _coverage_reference_sql():
+def _coverage_duckdb_sql():
     from realtyflow.plans import sql_text as q
     return (f"WITH {q.listings_cte()}, {q.sold_cte()}, {q.rates_cte()} "
             "SELECT 'listings' AS ledger, count(*)::BIGINT AS total_rows, "
@@ -204,4 +204,4 @@ def _coverage_reference_sql():
             + ", '%Y-%m')")
 
 
-RATE_COVERAGE_SQL = _coverage_reference_sql()
+RATE_COVERAGE_SQL = _coverage_duckdb_sql()

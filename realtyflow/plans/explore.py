@@ -57,9 +57,9 @@ def approx_city_price_quantiles(spark: SparkSession, source_dir: str) -> DataFra
     return stats.city_price_quantiles(curated_sales(spark, source_dir))
 
 
-# Reference statements (DuckDB) of the exact distribution queries.
+# DuckDB statements of the exact distribution queries.
 
-def _reference_sql():
+def _duckdb_sql():
     from realtyflow.plans import sql_text as q
     from realtyflow.schema import SOLD
     sales = (f"WITH {q.sold_cte()}, v AS (SELECT ListingKey, {q.num('ClosePrice')} AS ClosePrice, "
@@ -81,10 +81,10 @@ def _reference_sql():
     return stats_sql, box
 
 
-DISTRIBUTION_STATS_SQL, CLOSE_PRICE_BOX_SUMMARY_SQL = _reference_sql()
+DISTRIBUTION_STATS_SQL, CLOSE_PRICE_BOX_SUMMARY_SQL = _duckdb_sql()
 
 
-def _more_reference_sql():
+def _more_duckdb_sql():
     from realtyflow.plans import sql_text as q
     sales = (f"WITH {q.sold_cte()}, v AS (SELECT ListingKey, {q.num('ClosePrice')} AS ClosePrice, "
              f"{q.num('LivingArea')} AS LivingArea, {q.num('DaysOnMarket')} AS DaysOnMarket FROM sold)")
@@ -108,4 +108,4 @@ def _more_reference_sql():
     return iqr, hist
 
 
-IQR_OUTLIERS_SQL, DISTRIBUTION_HISTOGRAMS_SQL = _more_reference_sql()
+IQR_OUTLIERS_SQL, DISTRIBUTION_HISTOGRAMS_SQL = _more_duckdb_sql()

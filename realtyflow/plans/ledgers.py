@@ -112,9 +112,9 @@ def listing_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB) of what the backfill queries return.
+# DuckDB statements of what the backfill queries return.
 
-def _reference_sql():
+def _duckdb_sql():
     from realtyflow.plans import sql_text as q
     listings = f"WITH {q.listings_cte()} {q.long_ledger('listings', LISTINGS.fields)}"
     sold = f"WITH {q.sold_cte()} {q.long_ledger('sold', SOLD.fields)}"
@@ -135,7 +135,7 @@ def _reference_sql():
 
 
 (BACKFILL_LISTINGS_LEDGER_SQL, BACKFILL_SOLD_LEDGER_SQL, BACKFILL_RUN_STATISTICS_SQL,
- LISTING_REVISION_SUMMARY_SQL) = _reference_sql()
+ LISTING_REVISION_SUMMARY_SQL) = _duckdb_sql()
 
 
 def backfill_from_csv(spark: SparkSession, csv_dir: str, spec: LedgerSpec,

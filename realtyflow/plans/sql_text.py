@@ -1,6 +1,6 @@
 """DuckDB SQL text used as an independent statement of what queries return.
 
-The reference statements beside each query are built from these pieces:
+The DuckDB statements beside each query are built from these pieces:
 the same typing rules (strip, dates, numbers, missing tokens) written in
 DuckDB's dialect, so a test can run them over the same tables and compare.
 """

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference statement over the sf0.01 tables."""
+"""Each query against its DuckDB statement over the sf0.01 tables."""
 
 import datetime
 import math
@@ -72,7 +72,7 @@ def duck(sf_dir):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, sf_dir, duck, name, query, sql):
+def test_query_matches_duckdb_statement(spark, sf_dir, duck, name, query, sql):
     df = query(spark, sf_dir)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     rel = duck.execute(sql)
