@@ -62,20 +62,57 @@ def sf_dir():
     return f"{root}/sf0.01"
 
 
-@pytest.fixture(scope="module")
-def duck(sf_dir):
+def _connect(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("listing_exports", "sold_exports", "feed_pages", "rate_observations"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf_dir):
+    return _connect(sf_dir)
+
+
+# Tables with null and blank keys, repeated rows and repeated keys; queries that
+# do not need a valid backfilled ledger must still run there.
+ODD_CASES = [c for c in CASES if c[0] in (
+    "backfill_run_statistics", "listing_revision_summary", "monthly_mortgage_rates",
+    "rate_series_gaps")] + [
+    ("key_violations", audit.key_violations, audit.KEY_VIOLATIONS_SQL),
+    ("feed_records", sync.feed_records, sync.FEED_RECORDS_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not os.path.isdir(f"{root}/odd"):
+        pytest.skip("no odd tables under TEST_DATA_DIR")
+    return f"{root}/odd"
+
+
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_duckdb_statement(spark, sf_dir, duck, name, query, sql):
-    df = query(spark, sf_dir)
+    _compare(spark, sf_dir, duck, query, sql)
+
+
+@pytest.mark.parametrize("name,query,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_query_matches_duckdb_statement_on_odd_rows(spark, odd_dir, name, query, sql):
+    _compare(spark, odd_dir, _connect(odd_dir), query, sql)
+
+
+def test_blank_keys_fail_the_backfill(spark, odd_dir):
+    from realtyflow.operators.validate import DataValidationError
+    with pytest.raises(DataValidationError):
+        ledgers.backfill_listings_ledger(spark, odd_dir)
+
+
+def _compare(spark, folder, con, query, sql):
+    df = query(spark, folder)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-    rel = duck.execute(sql)
+    rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     assert df.columns == cols
