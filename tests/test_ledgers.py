@@ -29,6 +29,9 @@ def test_backfill_later_file_wins_and_aligns_columns(spark, tables):
     assert stats["listings"]["rows_in"] == 4
     assert stats["listings"]["rows_out"] == 3
     assert stats["listings"]["columns_out"] == 70
+    observed = ledgers.backfill_with_statistics(Workspace(spark, tables.dir), LISTINGS)[1]
+    assert observed == {"ledger": "listings", "files_read": 2, "rows_in": 4, "rows_out": 3,
+                        "duplicates_removed": 1, "columns_out": 70}
 
 
 def test_backfill_sold_and_newer_null_wins(spark, tables):
