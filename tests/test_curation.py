@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,3 +205,24 @@ def test_city_centroids_leave_out_invalid_coordinates_only(spark, tables):
     got = [r.asDict() for r in audit.city_coordinate_centroids(spark, tables.dir).collect()]
     assert got == [{"Dataset": "listings", "City": "Irvine", "rows_total": 3, "rows_located": 2,
                     "mean_latitude": 34.0, "mean_longitude": -118.0}]
+
+
+def test_metrics_csv_export_is_sorted_with_nulls_last(spark, tables):
+    from realtyflow.sources.tables import Workspace
+    # Made-up listings for the test.
+    tables.exports("listing_exports", [
+        {"export_file": "listings_202601.csv", "line_no": i + 2, "ListingKey": k,
+         "ListingContractDate": d, "City": c, "PostalCode": "1"}
+        for i, (k, d, c) in enumerate([("a", "2026-02-01", "B"), ("b", "bad", "A"),
+                                       ("c", "2026-01-01", "Z"), ("d", "2026-02-01", "A")])])
+    tables.exports("sold_exports", [], ledger="sold")
+    tables.rates([("2026-01-07", "6.0")])
+    publish.publish_market_metrics(spark, tables.dir).collect()
+    csv = Workspace(spark, tables.dir).output("market_metrics_csv", fmt="csv")
+    folder = csv.version_path(csv.latest_version())
+    parts = sorted(p for p in os.listdir(folder.replace("file:", "")) if p.startswith("part-"))
+    rows = []
+    for part in parts:
+        rows += [(r["Month"], r["City"]) for r in spark.read.option("header", True)
+                 .csv(f"{folder}/{part}").collect()]
+    assert rows == [("2026-01", "Z"), ("2026-02", "A"), ("2026-02", "B"), (None, "A")]

@@ -98,3 +98,29 @@ def test_revision_summary(spark, tables):
     assert [x.asDict() for x in r] == [{"ListingKey": "a", "rows": 3, "files": 2,
                                         "first_file": "listings_202601.csv",
                                         "last_file": "listings_202602.csv", "last_line": 9}]
+
+
+def test_ledger_does_not_depend_on_partitioning(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from realtyflow.sources.exports import export_rows
+
+    row = st.tuples(st.sampled_from(["listings_1.csv", "listings_2.csv"]), st.integers(2, 6),
+                    st.sampled_from(["a", " a", "b\t", "c"]), st.one_of(st.none(), st.text("0123", max_size=3)))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1])),
+           st.integers(1, 6))
+    def check(rows, parts):
+        df = spark.createDataFrame(rows, "export_file string, line_no long, ListingKey string, "
+                                         "ListPrice string")
+        base = ledgers.build_ledger(export_rows(df, LISTINGS), LISTINGS)
+        moved = ledgers.build_ledger(export_rows(df.repartition(parts), LISTINGS), LISTINGS)
+        as_set = lambda d: {(r["ListingKey"], r["ListPrice"]) for r in d.collect()}
+        expected = {}
+        for f, line, key, price in sorted(rows):
+            expected[key.strip()] = price
+        assert as_set(base) == as_set(moved) == set(expected.items())
+
+    check()
