@@ -63,24 +63,37 @@ def page_stream(ws: Workspace, spec: LedgerSpec) -> DataFrame:
     return stream.filter(F.col("ledger") == spec.name)
 
 
-def _batch_records(pages: DataFrame, spec: LedgerSpec) -> DataFrame:
+def _batch_records(pages: DataFrame, spec: LedgerSpec):
+    """Records a micro-batch applies, and (records read, records taken) from the key check."""
     feed.validate_pages(pages)
     recs = feed.feed_records(pages, spec.fields)
-    if spec.closed_only:
-        recs = recs.filter(F.coalesce(F.col("MlsStatus") == F.lit("Closed"), F.lit(False)))
-    if recs.filter(is_blank(KEY)).limit(1).count():
+    taken = (F.coalesce(F.col("MlsStatus") == F.lit("Closed"), F.lit(False))
+             if spec.closed_only else F.lit(True))
+    check = recs.agg(F.count(F.lit(1)).alias("read"), F.count_if(taken).alias("taken"),
+                     F.count_if(taken & is_blank(KEY)).alias("bad")).first()
+    if check["bad"]:
         raise DataValidationError(f"{spec.name} feed: {KEY} is null or blank")
-    return recs.withColumn(ARRIVAL, arrival(F.col("batch_id"), F.col("page_no"), F.col("position")))
+    recs = recs.filter(taken)
+    return (recs.withColumn(ARRIVAL, arrival(F.col("batch_id"), F.col("page_no"), F.col("position"))),
+            check["read"], check["taken"])
+
+
+LOG_SCHEMA = ("micro_batch long, records_read long, records_taken long, keys_added long, "
+              "rows_after long")
 
 
 def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> DataFrame:
     """Run the stream to the end of the landed pages and return the current ledger.
 
     The first version is the backfilled ledger. A restart resumes from the
-    checkpoint.
+    checkpoint. Each micro-batch also publishes one log row (records read and
+    taken, keys added, ledger rows after) as a version of ``<name>_log``;
+    a micro-batch whose log row exists was fully applied and is skipped.
     """
+    from pyspark.sql import Observation
     name = name or f"stream_{spec.name}"
     store = ws.output(name)
+    log = ws.output(f"{name}_log")
     if store.latest_version() is None:
         base = ledger(ws, spec).withColumn(
             ARRIVAL, arrival(F.lit(-1), F.lit(0), F.lit(0)))
@@ -88,13 +101,27 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 2
-        if store.has_version(version):
+        if log.has_version(version):
             return
         batch = batch.persist()
         try:
-            records = _batch_records(batch, spec)
-            current = store.read(store.latest_version())
-            store.publish(merge_by_arrival(current, records, spec.fields), version=version)
+            records, read, taken = _batch_records(batch, spec)
+            previous = log.latest_version()
+            if previous is not None:
+                rows_before = log.read(previous).first()["rows_after"]
+            else:
+                rows_before = store.read(store.latest_version()).count()
+            if store.has_version(version):
+                rows_after = store.read(version).count()
+            else:
+                current = store.read(store.latest_version())
+                size = Observation(f"{name}_{batch_id}")
+                merged = merge_by_arrival(current, records, spec.fields).observe(
+                    size, F.count(F.lit(1)).alias("rows"))
+                store.publish(merged, version=version)
+                rows_after = size.get["rows"]
+            row = (batch_id, read, taken, rows_after - rows_before, rows_after)
+            log.publish(ws.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1), version=version)
         finally:
             batch.unpersist()
 
@@ -106,6 +133,19 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
     return store.read().drop(ARRIVAL)
 
 
+def stream_log(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> DataFrame:
+    """The log rows of every micro-batch of the stream, after running it to the end."""
+    name = name or f"stream_{spec.name}"
+    stream_ledger(ws, spec, name)
+    log = ws.output(f"{name}_log")
+    versions = log.versions()
+    if not versions:
+        empty = ws.spark.createDataFrame([], LOG_SCHEMA)
+        return empty.select(F.lit(spec.name).alias("ledger"), "*")
+    return (ws.spark.read.parquet(*[log.version_path(v) for v in versions])
+            .select(F.lit(spec.name).alias("ledger"), "*"))
+
+
 # Queries over a folder of input tables.
 
 def stream_listings_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,3 +169,9 @@ def stream_market_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     listings = curate_frame(ws, LISTINGS, stream_ledger(ws, LISTINGS))
     sold = curate_frame(ws, SOLD, stream_ledger(ws, SOLD))
     return market_metrics(wide_table(listings, sold))
+
+
+def stream_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One line per micro-batch of each streamed ledger: records read and taken, keys added, rows after."""
+    ws = Workspace(spark, source_dir)
+    return stream_log(ws, LISTINGS).unionByName(stream_log(ws, SOLD))

@@ -149,3 +149,17 @@ def test_merge_by_arrival_is_idempotent(spark):
     twice = ledger_stream.merge_by_arrival(once, recs, fields)
     as_dict = lambda df: {r["ListingKey"]: r["ListPrice"] for r in df.collect()}
     assert as_dict(once) == as_dict(twice) == {"a": "5", "b": "2"}
+
+
+def test_stream_run_log_counts_each_micro_batch(spark, tables):
+    # Made-up ledger and pages for the test.
+    _stream_input(tables)
+    log = [r.asDict() for r in ledger_stream.stream_run_log(spark, tables.dir).collect()
+           if r["ledger"] == "listings"]
+    assert len(log) == 1
+    entry = log[0]
+    assert (entry["records_read"], entry["records_taken"], entry["keys_added"],
+            entry["rows_after"]) == (5, 5, 1, 3)
+    again = [r.asDict() for r in ledger_stream.stream_run_log(spark, tables.dir).collect()
+             if r["ledger"] == "listings"]
+    assert again == log
