@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +14,23 @@ from realtyflow.session import store_root, use_utc
 from realtyflow.sources.store import VersionedTable, file_fingerprint
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's source, so outputs built by other code are never reused."""
+    h = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parents[1]
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:8]
+
+
 class Workspace:
     """A folder of input tables (``<name>.parquet``) and the outputs built from them.
 
-    Outputs live under ``<store root>/<input fingerprint>/<output name>``, so
-    outputs built from other inputs, or from changed ones, never mix.
+    Outputs live under ``<store root>/<input and code fingerprint>/<output
+    name>``, so outputs built from other inputs, changed inputs or another
+    version of this library never mix.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
@@ -34,7 +49,8 @@ class Workspace:
     @property
     def fingerprint(self) -> str:
         if self._fingerprint is None:
-            self._fingerprint = file_fingerprint(self.spark, [self.source_dir])
+            self._fingerprint = (file_fingerprint(self.spark, [self.source_dir])
+                                 + "-" + code_fingerprint())
         return self._fingerprint
 
     def output(self, name: str, fmt: str = "parquet") -> VersionedTable:
