@@ -163,3 +163,31 @@ def test_stream_run_log_counts_each_micro_batch(spark, tables):
     again = [r.asDict() for r in ledger_stream.stream_run_log(spark, tables.dir).collect()
              if r["ledger"] == "listings"]
     assert again == log
+
+
+def test_upsert_is_idempotent_and_never_deletes(spark):
+    from realtyflow.operators.upsert import upsert
+    fields = ["ListingKey", "ListPrice", "City"]
+    ledger = spark.createDataFrame([("same", "100", "X"), ("old", "50", "Y")],
+                                   "ListingKey string, ListPrice string, City string")
+    batch = spark.createDataFrame([(0, 0, 0, "same", "125"), (0, 0, 1, "new", "75"),
+                                   (0, 0, 2, "same", "130")],
+                                  "batch_id long, page_no int, position long, ListingKey string, "
+                                  "ListPrice string")
+    order = ["batch_id", "page_no", "position"]
+    once = upsert(ledger, batch, fields, order)
+    twice = upsert(once, batch, fields, order)
+    as_set = lambda df: {tuple(r) for r in df.collect()}
+    assert as_set(once) == as_set(twice) == {("same", "130", None), ("old", "50", "Y"),
+                                             ("new", "75", None)}
+
+
+def test_typed_long_puts_each_value_in_its_type(spark):
+    from realtyflow.operators.layout import typed_long
+    df = spark.createDataFrame([("k", "t", 1.5, utc(2026, 1, 1), True, None)],
+                               "ListingKey string, a string, b double, c timestamp, d boolean, "
+                               "e double")
+    got = {r["column"]: tuple(r)[2:] for r in typed_long(df, "ListingKey").collect()}
+    assert got == {"a": ("t", None, None, None), "b": (None, 1.5, None, None),
+                   "c": (None, None, utc(2026, 1, 1), None), "d": (None, None, None, True),
+                   "e": (None, None, None, None)}
