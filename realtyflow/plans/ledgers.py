@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from realtyflow.functions.text import is_blank
 from realtyflow.operators.dedup import keep_last
 from realtyflow.operators.layout import align_fields, ledger_long
+from realtyflow.operators.revisions import price_revisions
 from realtyflow.operators.validate import DataValidationError
 from realtyflow.schema import KEY, LEDGERS, LISTINGS, SOLD, LedgerSpec
 from realtyflow.sources.exports import EXPORT_ORDER, export_rows
@@ -134,6 +135,16 @@ def listing_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def price_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing and export file: list price and status as exported, and the price change.
+
+    Shows price cuts before a sale: each revision is the listing's last row in
+    a file, compared with the listing's previous file.
+    """
+    ws = Workspace(spark, source_dir)
+    return price_revisions(export_rows(ws.table(LISTINGS.export_table), LISTINGS))
+
+
 # DuckDB statements of what the backfill queries return.
 
 def _duckdb_sql():
@@ -153,11 +164,22 @@ def _duckdb_sql():
                  "max(export_file) AS last_file, "
                  "arg_max(line_no, (export_file, line_no))::BIGINT AS last_line "
                  f"FROM listing_exports WHERE starts_with(export_file, '{LISTINGS.prefix}') GROUP BY 1")
-    return listings, sold, run_stats, revisions
+    price_history = (
+        f"WITH p AS (SELECT ListingKey, export_file, MlsStatus, {q.num('ListPrice')} AS ListPrice "
+        f"FROM (SELECT {q.strip(KEY)} AS ListingKey, export_file, MlsStatus, ListPrice, "
+        f"row_number() OVER (PARTITION BY {q.strip(KEY)}, export_file ORDER BY line_no DESC) AS rn "
+        f"FROM listing_exports WHERE starts_with(export_file, '{LISTINGS.prefix}')) "
+        "WHERE rn = 1 AND ListingKey IS NOT NULL AND ListingKey <> '') "
+        "SELECT ListingKey, export_file, (row_number() OVER w)::BIGINT AS revision, MlsStatus, "
+        "ListPrice, lag(ListPrice) OVER w AS PreviousListPrice, "
+        "ListPrice - lag(ListPrice) OVER w AS PriceChange, "
+        "COALESCE(ListPrice < lag(ListPrice) OVER w, false) AS price_cut "
+        "FROM p WINDOW w AS (PARTITION BY ListingKey ORDER BY export_file)")
+    return listings, sold, run_stats, revisions, price_history
 
 
 (BACKFILL_LISTINGS_LEDGER_SQL, BACKFILL_SOLD_LEDGER_SQL, BACKFILL_RUN_STATISTICS_SQL,
- LISTING_REVISION_SUMMARY_SQL) = _duckdb_sql()
+ LISTING_REVISION_SUMMARY_SQL, PRICE_REVISION_HISTORY_SQL) = _duckdb_sql()
 
 
 def backfill_from_csv(spark: SparkSession, csv_dir: str, spec: LedgerSpec,

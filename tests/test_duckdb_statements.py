@@ -14,6 +14,7 @@ CASES = [
     ("backfill_sold_ledger", ledgers.backfill_sold_ledger, ledgers.BACKFILL_SOLD_LEDGER_SQL),
     ("backfill_run_statistics", ledgers.backfill_run_statistics, ledgers.BACKFILL_RUN_STATISTICS_SQL),
     ("listing_revision_summary", ledgers.listing_revision_summary, ledgers.LISTING_REVISION_SUMMARY_SQL),
+    ("price_revision_history", ledgers.price_revision_history, ledgers.PRICE_REVISION_HISTORY_SQL),
     ("monthly_mortgage_rates", curation.monthly_mortgage_rates, curation.MONTHLY_MORTGAGE_RATES_SQL),
     ("rate_series_gaps", curation.rate_series_gaps, curation.RATE_SERIES_GAPS_SQL),
     ("column_missing_rates", curation.column_missing_rates, curation.COLUMN_MISSING_RATES_SQL),
@@ -27,6 +28,8 @@ CASES = [
     ("unmatched_sales", audit.unmatched_sales, audit.UNMATCHED_SALES_SQL),
     ("unsold_with_close_date", audit.unsold_with_close_date, audit.UNSOLD_WITH_CLOSE_DATE_SQL),
     ("publish_market_metrics", publish.publish_market_metrics, publish.PUBLISH_MARKET_METRICS_SQL),
+    ("absorption_by_property_type", publish.property_type_absorption,
+     publish.PROPERTY_TYPE_ABSORPTION_SQL),
     ("ledger_high_water_marks", sync.ledger_high_water_marks, sync.LEDGER_HIGH_WATER_MARKS_SQL),
     ("distribution_stats", explore.distribution_stats, explore.DISTRIBUTION_STATS_SQL),
     ("close_price_box_summary", explore.close_price_box_summary, explore.CLOSE_PRICE_BOX_SUMMARY_SQL),
@@ -78,7 +81,8 @@ def duck(sf_dir):
 # Tables with null and blank keys, repeated rows and repeated keys; queries that
 # do not need a valid backfilled ledger must still run there.
 ODD_CASES = [c for c in CASES if c[0] in (
-    "backfill_run_statistics", "listing_revision_summary", "monthly_mortgage_rates",
+    "backfill_run_statistics", "listing_revision_summary", "price_revision_history",
+    "monthly_mortgage_rates",
     "rate_series_gaps")] + [
     ("key_violations", audit.key_violations, audit.KEY_VIOLATIONS_SQL),
     ("feed_records", sync.feed_records, sync.FEED_RECORDS_SQL),
