@@ -155,10 +155,12 @@ def iqr_flags(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
 def kernel_density(df: DataFrame, fields: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density of each field on an evenly spaced grid from min to max.
 
-    Bandwidth is the sample standard deviation times n^(-1/5). Each value is
-    expanded over the grid inside one pipelined stage and summed by a
-    partial aggregate per partition, so only (field, grid point) partial
-    sums are shuffled. Grid parameters are one small row per field.
+    Bandwidth is the sample standard deviation times n^(-1/5). Rows are first
+    counted per distinct (field, value), a partial aggregate whose size is
+    bounded by the value domain (prices, areas and day counts repeat
+    heavily), so only distinct values are expanded over the grid, each
+    weighted by its count, and summed by a partial aggregate into
+    (field, grid point) sums. Grid parameters are one small row per field.
     """
     ranges = field_ranges(df, fields)
     spark = df.sparkSession
@@ -170,13 +172,15 @@ def kernel_density(df: DataFrame, fields: Sequence[str], points: int = 200) -> D
           ranges[f][3] * ranges[f][0] ** (-0.2), float(ranges[f][0])) for f in usable],
         "Field string, lo double, step double, h double, n double")
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
-    expanded = (long_values(df, usable).join(F.broadcast(params), "Field")
-                .select("Field", "value", "lo", "step", "h", "n", grid)
+    weighted = long_values(df, usable).groupBy("Field", "value").agg(
+        F.count(F.lit(1)).cast("double").alias("w"))
+    expanded = (weighted.join(F.broadcast(params), "Field")
+                .select("Field", "value", "w", "lo", "step", "h", "n", grid)
                 .withColumn("x", F.col("lo") + F.col("j") * F.col("step")))
     z = (F.col("x") - F.col("value")) / F.col("h")
     sums = expanded.groupBy("Field", "j").agg(
         F.first("x").alias("x"), F.first("h").alias("h"), F.first("n").alias("n"),
-        F.sum(F.exp(F.lit(-0.5) * z * z)).alias("s"))
+        F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("s"))
     return sums.select("Field", F.col("j").cast("int"), "x",
                        (F.col("s") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))))
                        .alias("density"))
