@@ -192,7 +192,7 @@ def backfill_from_csv(spark: SparkSession, csv_dir: str, spec: LedgerSpec,
     """
     from realtyflow.sources.csv_exports import list_files, monthly_export_rows
     prefix = spec.prefix if prefix is None else prefix
-    ws = Workspace(spark, csv_dir, root)
+    ws = Workspace(spark, csv_dir, root, inputs=None)
     rows = export_rows(monthly_export_rows(spark, csv_dir, prefix), spec, prefix)
     bad = rows.select(KEY).filter(is_blank(KEY)).limit(1).count()
     if bad:

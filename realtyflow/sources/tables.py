@@ -25,19 +25,28 @@ def code_fingerprint() -> str:
     return h.hexdigest()[:8]
 
 
+# The input tables the jobs read; only their files decide whether an output is reusable.
+INPUT_TABLES = ("listing_exports", "sold_exports", "feed_pages", "rate_observations")
+
+
 class Workspace:
     """A folder of input tables (``<name>.parquet``) and the outputs built from them.
 
     Outputs live under ``<store root>/<input and code fingerprint>/<output
     name>``, so outputs built from other inputs, changed inputs or another
-    version of this library never mix.
+    version of this library never mix. The input fingerprint lists only the
+    files of ``inputs`` (the tables the jobs read), so other tables sharing
+    the folder cost no listing; ``inputs=None`` fingerprints the whole
+    folder, as for a folder of CSV exports.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
+                 inputs: tuple[str, ...] | None = INPUT_TABLES):
         use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.root = (root or store_root(spark)).rstrip("/")
+        self.inputs = inputs
         self._fingerprint: str | None = None
 
     def table_path(self, name: str) -> str:
@@ -49,8 +58,9 @@ class Workspace:
     @property
     def fingerprint(self) -> str:
         if self._fingerprint is None:
-            self._fingerprint = (file_fingerprint(self.spark, [self.source_dir])
-                                 + "-" + code_fingerprint())
+            paths = ([self.source_dir] if self.inputs is None
+                     else [self.table_path(t) for t in self.inputs])
+            self._fingerprint = file_fingerprint(self.spark, paths) + "-" + code_fingerprint()
         return self._fingerprint
 
     def output(self, name: str, fmt: str = "parquet") -> VersionedTable:
