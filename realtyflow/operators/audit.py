@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from realtyflow.functions.coerce import month_key, parse_number, parse_timestamp
 from realtyflow.functions.text import is_missing_text
+from realtyflow.operators.joins import null_safe_semi_join
 from realtyflow.schema import (AUDIT_NUMBER_FIELDS, DATE_FIELDS, FLAG_COLUMNS, KEY,
                                LATITUDE_RANGE, LONGITUDE_RANGE)
 
@@ -120,20 +121,17 @@ def review_queue(audit: DataFrame) -> DataFrame:
 
     Pairs are counted with a partial aggregate, so a pair shared by a large
     share of rows (such as two nulls) is pre-reduced before the shuffle; the
-    repeated pairs are then matched back with a null-safe semi join.
+    repeated pairs are then matched back with a null-safe semi join that
+    broadcasts them within a checked bound and never sends a hot pair's
+    rows to one task beyond it.
     """
     price = (audit.filter(F.coalesce(F.col("ClosePrice") <= 0, F.lit(False))
                           | F.coalesce(F.col("OriginalListPrice") <= 0, F.lit(False)))
                   .select("Dataset", KEY, F.lit("non_positive_price").alias("reason")))
     flagged = audit.filter(F.col("invalid_coordinates_flag"))
-    repeated = (flagged.groupBy("Dataset", "Latitude", "Longitude").count()
-                       .filter(F.col("count") >= 2)
-                       .select(F.col("Dataset").alias("r_ds"), F.col("Latitude").alias("r_lat"),
-                               F.col("Longitude").alias("r_lon")))
-    coords = (flagged.join(repeated,
-                           (flagged["Dataset"] == repeated["r_ds"])
-                           & flagged["Latitude"].eqNullSafe(repeated["r_lat"])
-                           & flagged["Longitude"].eqNullSafe(repeated["r_lon"]),
-                           "left_semi")
-                     .select("Dataset", KEY, F.lit("repeated_invalid_coordinates").alias("reason")))
+    pair = ["Dataset", "Latitude", "Longitude"]
+    repeated = (flagged.groupBy(*pair).agg(F.count(F.lit(1)).alias("rows"))
+                       .filter(F.col("rows") >= 2))
+    coords = (null_safe_semi_join(flagged, repeated, pair)
+              .select("Dataset", KEY, F.lit("repeated_invalid_coordinates").alias("reason")))
     return price.unionByName(coords).dropDuplicates(["Dataset", KEY, "reason"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +58,13 @@ def add_quality_flags(df: DataFrame) -> DataFrame:
     return df.withColumns(flag_columns(df))
 
 
-def quality_projection(ledger: DataFrame, dataset: str) -> DataFrame:
+def quality_projection(ledger: DataFrame, dataset: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Typed quality projection of a raw ledger, tagged by dataset, with its flags.
 
     Four dates become UTC timestamps and eight numbers doubles; a field the
-    ledger lacks is null.
+    ledger lacks is null. ``extra`` columns of the ledger are carried along.
     """
-    cols = [F.lit(dataset).alias("Dataset"), F.col(KEY)]
+    cols = [F.lit(dataset).alias("Dataset"), F.col(KEY), *extra]
     for f in DATE_FIELDS:
         cols.append((parse_timestamp(f) if f in ledger.columns
                      else F.lit(None).cast("timestamp")).alias(f))

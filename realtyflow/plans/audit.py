@@ -203,25 +203,20 @@ def city_coordinate_centroids(spark: SparkSession, source_dir: str) -> DataFrame
     """Mean position of each city's listings and sales with valid coordinates.
 
     Rows with invalid coordinates are left out of this spatial measure only;
-    rows_total still counts every row of the city.
+    rows_total still counts every row of the city. The city rides along the
+    quality projection, so each ledger is read once and summarized by one
+    partial aggregate, with no join back by key.
     """
     from realtyflow.functions.text import fill_unknown
-    from realtyflow.operators.quality import spatial_view
     ws = Workspace(spark, source_dir)
-    rows = audit_rows(ws)
-    cities = {s.name: ledger(ws, s).select(KEY, fill_unknown("City").alias("City"))
-              for s in LEDGERS.values()}
-    tagged = (cities["listings"].withColumn("Dataset", F.lit("listings"))
-              .unionByName(cities["sold"].withColumn("Dataset", F.lit("sold"))))
-    placed = rows.join(tagged, ["Dataset", KEY])
-    totals = placed.groupBy("Dataset", "City").agg(F.count(F.lit(1)).cast("long").alias("rows_total"))
-    centroids = spatial_view(placed).groupBy("Dataset", "City").agg(
-        F.count(F.lit(1)).cast("long").alias("rows_located"),
-        F.avg("Latitude").alias("mean_latitude"), F.avg("Longitude").alias("mean_longitude"))
-    return totals.join(centroids, ["Dataset", "City"], "left").select(
-        "Dataset", "City", "rows_total",
-        F.coalesce("rows_located", F.lit(0)).cast("long").alias("rows_located"),
-        "mean_latitude", "mean_longitude")
+    parts = [quality_projection(ledger(ws, s), s.name, extra=[fill_unknown("City").alias("City")])
+             for s in LEDGERS.values()]
+    located = ~F.col("invalid_coordinates_flag")
+    return parts[0].unionByName(parts[1]).groupBy("Dataset", "City").agg(
+        F.count(F.lit(1)).cast("long").alias("rows_total"),
+        F.count_if(located).cast("long").alias("rows_located"),
+        F.avg(F.when(located, F.col("Latitude"))).alias("mean_latitude"),
+        F.avg(F.when(located, F.col("Longitude"))).alias("mean_longitude"))
 
 
 def _more_duckdb_sql():
