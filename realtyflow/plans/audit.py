@@ -199,6 +199,22 @@ def _duckdb_sql():
  UNSOLD_WITH_CLOSE_DATE_SQL) = _duckdb_sql()
 
 
+def _centroid_sql():
+    from realtyflow.plans import sql_text as q
+    city = {"City": q.unknown("City")}
+    return (f"WITH {q.listings_cte()}, {q.sold_cte()}, a AS ("
+            f"{q.audit_projection('listings', 'listings', city)} UNION ALL "
+            f"{q.audit_projection('sold', 'sold', city)}) "
+            "SELECT Dataset, City, count(*)::BIGINT AS rows_total, "
+            "count(*) FILTER (WHERE NOT invalid_coordinates_flag)::BIGINT AS rows_located, "
+            "avg(Latitude) FILTER (WHERE NOT invalid_coordinates_flag) AS mean_latitude, "
+            "avg(Longitude) FILTER (WHERE NOT invalid_coordinates_flag) AS mean_longitude "
+            "FROM a GROUP BY ALL")
+
+
+CITY_COORDINATE_CENTROIDS_SQL = _centroid_sql()
+
+
 def city_coordinate_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean position of each city's listings and sales with valid coordinates.
 

@@ -109,3 +109,18 @@ def _more_duckdb_sql():
 
 
 IQR_OUTLIERS_SQL, DISTRIBUTION_HISTOGRAMS_SQL = _more_duckdb_sql()
+
+
+def _price_features_sql():
+    from realtyflow.plans import sql_text as q
+
+    def ratio(num, den):
+        n, d = q.num(num), q.num(den)
+        return f"CASE WHEN {n} IS NOT NULL AND {d} > 0 THEN {n} / {d} END"
+    return (f"WITH {q.sold_cte()} SELECT ListingKey, "
+            f"{ratio('ClosePrice', 'OriginalListPrice')} AS close_to_original, "
+            f"{ratio('ClosePrice', 'ListPrice')} AS close_to_list, "
+            f"{ratio('ClosePrice', 'LivingArea')} AS price_per_sqft FROM sold")
+
+
+PRICE_FEATURES_SQL = _price_features_sql()

@@ -101,11 +101,24 @@ def long_ledger(cte: str, fields) -> str:
             f"UNPIVOT INCLUDE NULLS (value FOR field IN ({cols}))")
 
 
-def audit_projection(cte: str, dataset: str) -> str:
-    """Typed quality projection with the four flags, as the audit defines them."""
+def negative_timeline() -> str:
+    """The negative-timeline flag over a ledger's raw text columns."""
+    listed, purchase, close = ts("ListingContractDate"), ts("PurchaseContractDate"), ts("CloseDate")
+    return (f"(COALESCE({listed} > {close}, false) OR COALESCE({purchase} > {close}, false) "
+            f"OR COALESCE({listed} > {purchase}, false) OR COALESCE({num('DaysOnMarket')} < 0, false))")
+
+
+def audit_projection(cte: str, dataset: str, extra: dict[str, str] | None = None) -> str:
+    """Typed quality projection with the four flags, as the audit defines them.
+
+    ``extra`` maps further output names to expressions over the raw ledger.
+    """
     from realtyflow.schema import AUDIT_NUMBER_FIELDS, DATE_FIELDS
+    extra = extra or {}
     typed = ", ".join([f"{ts(f)} AS {f}" for f in DATE_FIELDS]
-                      + [f"{num(f)} AS {f}" for f in AUDIT_NUMBER_FIELDS])
+                      + [f"{num(f)} AS {f}" for f in AUDIT_NUMBER_FIELDS]
+                      + [f"{e} AS {name}" for name, e in extra.items()])
+    carried = "".join(f", {name}" for name in extra)
     return (f"SELECT '{dataset}' AS Dataset, {KEY}, CloseDate, PurchaseContractDate, "
             "ListingContractDate, ContractStatusChangeDate, ClosePrice, OriginalListPrice, "
             "LivingArea, DaysOnMarket, BedroomsTotal, BathroomsTotalInteger, Latitude, Longitude, "
@@ -116,7 +129,7 @@ def audit_projection(cte: str, dataset: str) -> str:
             "AS negative_timeline_flag, "
             "(Latitude IS NULL OR Longitude IS NULL OR Latitude = 0 OR Longitude = 0 OR Longitude > 0 "
             " OR Latitude NOT BETWEEN 32 AND 42 OR Longitude NOT BETWEEN -125 AND -114) "
-            f"AS invalid_coordinates_flag FROM (SELECT {KEY}, {typed} FROM {cte})")
+            f"AS invalid_coordinates_flag{carried} FROM (SELECT {KEY}, {typed} FROM {cte})")
 
 
 def audit_cte(name: str = "audit") -> str:

@@ -30,6 +30,11 @@ CASES = [
     ("publish_market_metrics", publish.publish_market_metrics, publish.PUBLISH_MARKET_METRICS_SQL),
     ("absorption_by_property_type", publish.property_type_absorption,
      publish.PROPERTY_TYPE_ABSORPTION_SQL),
+    ("clean_absorption_metrics", publish.clean_absorption_metrics,
+     publish.CLEAN_ABSORPTION_METRICS_SQL),
+    ("price_features", explore.price_features, explore.PRICE_FEATURES_SQL),
+    ("city_coordinate_centroids", audit.city_coordinate_centroids,
+     audit.CITY_COORDINATE_CENTROIDS_SQL),
     ("ledger_high_water_marks", sync.ledger_high_water_marks, sync.LEDGER_HIGH_WATER_MARKS_SQL),
     ("distribution_stats", explore.distribution_stats, explore.DISTRIBUTION_STATS_SQL),
     ("close_price_box_summary", explore.close_price_box_summary, explore.CLOSE_PRICE_BOX_SUMMARY_SQL),
@@ -113,13 +118,25 @@ def test_blank_keys_fail_the_backfill(spark, odd_dir):
         ledgers.backfill_listings_ledger(spark, odd_dir)
 
 
+def _same(a, b):
+    """Equal values; floats within a relative 1e-9, since sums may run in another order."""
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return _norm(a) == _norm(b)
+
+
+def _sorted_rows(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: _key(tuple(_norm(v) for v in r)))
+
+
 def _compare(spark, folder, con, query, sql):
     df = query(spark, folder)
-    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+    got = _sorted_rows(df.collect())
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    want = _sorted_rows(rel.fetchall())
     assert df.columns == cols
     assert len(got) == len(want)
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want)
+                  if len(g) != len(w) or not all(_same(x, y) for x, y in zip(g, w))]
     assert not mismatches[:5]
