@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from realtyflow.functions.text import is_blank
 from realtyflow.operators.dedup import keep_last
 from realtyflow.operators.layout import align_fields, ledger_long
-from realtyflow.operators.revisions import price_revisions
+from realtyflow.operators.revisions import price_cut_summary, price_revisions
 from realtyflow.operators.validate import DataValidationError
 from realtyflow.schema import KEY, LEDGERS, LISTINGS, SOLD, LedgerSpec
 from realtyflow.sources.exports import EXPORT_ORDER, export_rows
@@ -145,6 +145,12 @@ def price_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_revisions(export_rows(ws.table(LISTINGS.export_table), LISTINGS))
 
 
+def export_price_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing export file: how many listings it repriced down or up since their previous file."""
+    ws = Workspace(spark, source_dir)
+    return price_cut_summary(price_revisions(export_rows(ws.table(LISTINGS.export_table), LISTINGS)))
+
+
 # DuckDB statements of what the backfill queries return.
 
 def _duckdb_sql():
@@ -181,6 +187,17 @@ def _duckdb_sql():
 (BACKFILL_LISTINGS_LEDGER_SQL, BACKFILL_SOLD_LEDGER_SQL, BACKFILL_RUN_STATISTICS_SQL,
  LISTING_REVISION_SUMMARY_SQL, PRICE_REVISION_HISTORY_SQL) = _duckdb_sql()
 
+EXPORT_PRICE_CUTS_SQL = (
+    f"WITH h AS ({PRICE_REVISION_HISTORY_SQL}) "
+    "SELECT export_file, count(*)::BIGINT AS listings, "
+    "count(*) FILTER (WHERE PriceChange IS NOT NULL)::BIGINT AS compared, "
+    "count(*) FILTER (WHERE PriceChange < 0)::BIGINT AS price_cuts, "
+    "count(*) FILTER (WHERE PriceChange > 0)::BIGINT AS price_raises, "
+    "(count(*) FILTER (WHERE PriceChange < 0))::DOUBLE "
+    "/ NULLIF(count(*) FILTER (WHERE PriceChange IS NOT NULL), 0) AS share_cut, "
+    "median(-PriceChange / PreviousListPrice) FILTER (WHERE PriceChange < 0 AND PreviousListPrice > 0) "
+    "AS median_cut_pct FROM h GROUP BY export_file")
+
 
 def backfill_from_csv(spark: SparkSession, csv_dir: str, spec: LedgerSpec,
                       prefix: str | None = None, root: str | None = None):

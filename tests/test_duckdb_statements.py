@@ -15,6 +15,7 @@ CASES = [
     ("backfill_run_statistics", ledgers.backfill_run_statistics, ledgers.BACKFILL_RUN_STATISTICS_SQL),
     ("listing_revision_summary", ledgers.listing_revision_summary, ledgers.LISTING_REVISION_SUMMARY_SQL),
     ("price_revision_history", ledgers.price_revision_history, ledgers.PRICE_REVISION_HISTORY_SQL),
+    ("export_price_cuts", ledgers.export_price_cuts, ledgers.EXPORT_PRICE_CUTS_SQL),
     ("monthly_mortgage_rates", curation.monthly_mortgage_rates, curation.MONTHLY_MORTGAGE_RATES_SQL),
     ("rate_series_gaps", curation.rate_series_gaps, curation.RATE_SERIES_GAPS_SQL),
     ("column_missing_rates", curation.column_missing_rates, curation.COLUMN_MISSING_RATES_SQL),
@@ -88,7 +89,7 @@ def duck(sf_dir):
 # do not need a valid backfilled ledger must still run there.
 ODD_CASES = [c for c in CASES if c[0] in (
     "backfill_run_statistics", "listing_revision_summary", "price_revision_history",
-    "monthly_mortgage_rates",
+    "export_price_cuts", "monthly_mortgage_rates",
     "rate_series_gaps")] + [
     ("key_violations", audit.key_violations, audit.KEY_VIOLATIONS_SQL),
     ("feed_records", sync.feed_records, sync.FEED_RECORDS_SQL),
