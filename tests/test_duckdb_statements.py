@@ -35,6 +35,7 @@ CASES = [
      publish.CLEAN_ABSORPTION_METRICS_SQL),
     ("price_features", explore.price_features, explore.PRICE_FEATURES_SQL),
     ("sale_to_list_by_month", publish.sale_to_list_ratios, publish.SALE_TO_LIST_BY_MONTH_SQL),
+    ("office_sales_summary", publish.office_sales_summary, publish.OFFICE_SALES_SUMMARY_SQL),
     ("city_coordinate_centroids", audit.city_coordinate_centroids,
      audit.CITY_COORDINATE_CENTROIDS_SQL),
     ("ledger_high_water_marks", sync.ledger_high_water_marks, sync.LEDGER_HIGH_WATER_MARKS_SQL),
