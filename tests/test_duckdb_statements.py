@@ -29,12 +29,12 @@ CASES = [
     ("unmatched_sales", audit.unmatched_sales, audit.UNMATCHED_SALES_SQL),
     ("unsold_with_close_date", audit.unsold_with_close_date, audit.UNSOLD_WITH_CLOSE_DATE_SQL),
     ("publish_market_metrics", publish.publish_market_metrics, publish.PUBLISH_MARKET_METRICS_SQL),
-    ("absorption_by_property_type", publish.property_type_absorption,
+    ("absorption_by_property_type", publish.absorption_by_property_type,
      publish.PROPERTY_TYPE_ABSORPTION_SQL),
     ("clean_absorption_metrics", publish.clean_absorption_metrics,
      publish.CLEAN_ABSORPTION_METRICS_SQL),
     ("price_features", explore.price_features, explore.PRICE_FEATURES_SQL),
-    ("sale_to_list_by_month", publish.sale_to_list_ratios, publish.SALE_TO_LIST_BY_MONTH_SQL),
+    ("sale_to_list_by_month", publish.sale_to_list_by_month, publish.SALE_TO_LIST_BY_MONTH_SQL),
     ("office_sales_summary", publish.office_sales_summary, publish.OFFICE_SALES_SUMMARY_SQL),
     ("city_coordinate_centroids", audit.city_coordinate_centroids,
      audit.CITY_COORDINATE_CENTROIDS_SQL),
