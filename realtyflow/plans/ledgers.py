@@ -61,28 +61,26 @@ def backfill_with_statistics(ws: Workspace, spec: LedgerSpec,
                              prefix: str | None = None) -> tuple[DataFrame, dict]:
     """Rebuild and publish the ledger as a new version; return it with the run's statistics.
 
-    Keys are validated before anything is written. The row counts are
-    observed while the ledger is written (no extra pass); the file count
-    comes from the same pass as the key check. A CSV export with the header
-    in field order is published next to it.
+    Keys are validated before anything is written. Rows in and files read
+    come from the same aggregate as the key check, and rows out from the
+    published version (Parquet answers the count from its footers). Both are
+    actions, so a stage re-run after a lost executor cannot count a task
+    twice, as metrics gathered inside the write could. A CSV export with the
+    header in field order is published next to it.
     """
-    from pyspark.sql import Observation
     prefix = spec.prefix if prefix is None else prefix
     rows = export_rows(ws.table(spec.export_table), spec, prefix)
     check = rows.agg(F.count_if(is_blank(KEY)).alias("bad"),
-                     F.count_distinct("export_file").alias("files")).first()
+                     F.count_distinct("export_file").alias("files"),
+                     F.count(F.lit(1)).alias("rows_in")).first()
     if check["bad"]:
         raise DataValidationError(f"{spec.export_table}: {KEY} is null or blank in at least one row")
-    seen = Observation(f"backfill_{spec.name}_in")
-    kept = Observation(f"backfill_{spec.name}_out")
-    observed_rows = rows.observe(seen, F.count(F.lit(1)).alias("rows_in"))
-    ledger_df = build_ledger(observed_rows, spec).observe(kept, F.count(F.lit(1)).alias("rows_out"))
     name = _ledger_name(spec, prefix)
     out = ws.output(name)
-    out.publish(ledger_df)
+    out.publish(build_ledger(rows, spec))
     published = out.read()
     ws.output(name + "_csv", fmt="csv").publish(published.select(*spec.fields))
-    rows_in, rows_out = seen.get["rows_in"], kept.get["rows_out"]
+    rows_in, rows_out = check["rows_in"], published.count()
     stats = {"ledger": spec.name, "files_read": check["files"], "rows_in": rows_in,
              "rows_out": rows_out, "duplicates_removed": rows_in - rows_out,
              "columns_out": len(spec.fields)}

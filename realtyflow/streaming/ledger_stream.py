@@ -90,7 +90,6 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
     taken, keys added, ledger rows after) as a version of ``<name>_log``;
     a micro-batch whose log row exists was fully applied and is skipped.
     """
-    from pyspark.sql import Observation
     name = name or f"stream_{spec.name}"
     store = ws.output(name)
     log = ws.output(f"{name}_log")
@@ -111,15 +110,11 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
                 rows_before = log.read(previous).first()["rows_after"]
             else:
                 rows_before = store.read(store.latest_version()).count()
-            if store.has_version(version):
-                rows_after = store.read(version).count()
-            else:
+            if not store.has_version(version):
                 current = store.read(store.latest_version())
-                size = Observation(f"{name}_{batch_id}")
-                merged = merge_by_arrival(current, records, spec.fields).observe(
-                    size, F.count(F.lit(1)).alias("rows"))
-                store.publish(merged, version=version)
-                rows_after = size.get["rows"]
+                store.publish(merge_by_arrival(current, records, spec.fields), version=version)
+            # Counted from the published version: an action, exact even if a stage re-ran.
+            rows_after = store.read(version).count()
             row = (batch_id, read, taken, rows_after - rows_before, rows_after)
             log.publish(ws.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1), version=version)
         finally:
