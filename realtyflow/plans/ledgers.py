@@ -133,20 +133,29 @@ def listing_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def revision_history(ws: Workspace) -> DataFrame:
+    """The published price revisions of every listing, building them if absent.
+
+    Summaries make several passes over the revisions (counts, then exact
+    medians); reading the published table keeps them from recomputing the
+    two shuffles behind it.
+    """
+    return ws.materialize("price_revisions", lambda: price_revisions(
+        export_rows(ws.table(LISTINGS.export_table), LISTINGS)))
+
+
 def price_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listing and export file: list price and status as exported, and the price change.
 
     Shows price cuts before a sale: each revision is the listing's last row in
     a file, compared with the listing's previous file.
     """
-    ws = Workspace(spark, source_dir)
-    return price_revisions(export_rows(ws.table(LISTINGS.export_table), LISTINGS))
+    return revision_history(Workspace(spark, source_dir))
 
 
 def export_price_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listing export file: how many listings it repriced down or up since their previous file."""
-    ws = Workspace(spark, source_dir)
-    return price_cut_summary(price_revisions(export_rows(ws.table(LISTINGS.export_table), LISTINGS)))
+    return price_cut_summary(revision_history(Workspace(spark, source_dir)))
 
 
 # DuckDB statements of what the backfill queries return.
