@@ -205,3 +205,14 @@ def _coverage_duckdb_sql():
 
 
 RATE_COVERAGE_SQL = _coverage_duckdb_sql()
+
+
+# DuckDB statements of the curated ledgers with every whitelisted column; the
+# query leaves out those over the sparse threshold, which the tests check.
+
+def _curated_duckdb_sql():
+    from realtyflow.plans import sql_text as q
+    return q.curated_sql(LISTINGS), q.curated_sql(SOLD)
+
+
+CURATE_LISTINGS_LEDGER_SQL, CURATE_SOLD_LEDGER_SQL = _curated_duckdb_sql()

@@ -122,14 +122,33 @@ def audit_projection(cte: str, dataset: str, extra: dict[str, str] | None = None
     return (f"SELECT '{dataset}' AS Dataset, {KEY}, CloseDate, PurchaseContractDate, "
             "ListingContractDate, ContractStatusChangeDate, ClosePrice, OriginalListPrice, "
             "LivingArea, DaysOnMarket, BedroomsTotal, BathroomsTotalInteger, Latitude, Longitude, "
-            "COALESCE(ListingContractDate > CloseDate, false) AS listing_after_close_flag, "
+            f"{flag_columns()}{carried} FROM (SELECT {KEY}, {typed} FROM {cte})")
+
+
+def flag_columns() -> str:
+    """The four quality flags over typed date and number columns of the same names."""
+    return ("COALESCE(ListingContractDate > CloseDate, false) AS listing_after_close_flag, "
             "COALESCE(PurchaseContractDate > CloseDate, false) AS purchase_after_close_flag, "
             "(COALESCE(ListingContractDate > CloseDate, false) OR COALESCE(PurchaseContractDate > CloseDate, false) "
             " OR COALESCE(ListingContractDate > PurchaseContractDate, false) OR COALESCE(DaysOnMarket < 0, false)) "
             "AS negative_timeline_flag, "
             "(Latitude IS NULL OR Longitude IS NULL OR Latitude = 0 OR Longitude = 0 OR Longitude > 0 "
             " OR Latitude NOT BETWEEN 32 AND 42 OR Longitude NOT BETWEEN -125 AND -114) "
-            f"AS invalid_coordinates_flag{carried} FROM (SELECT {KEY}, {typed} FROM {cte})")
+            "AS invalid_coordinates_flag")
+
+
+def curated_sql(spec) -> str:
+    """The curated ledger when no whitelisted column is sparse: typed columns, flags, month, rate."""
+    from realtyflow.schema import DASHBOARD_FIELDS, DATE_FIELDS, NUMBER_FIELDS, REQUIRED_FIELDS
+    cols = list(REQUIRED_FIELDS) + [f for f in DASHBOARD_FIELDS
+                                    if f not in REQUIRED_FIELDS and f in spec.fields]
+    typed = ", ".join(f"{ts(f)} AS {f}" if f in DATE_FIELDS
+                      else f"{num(f)} AS {f}" if f in NUMBER_FIELDS else f for f in cols)
+    ledger = listings_cte("ledger") if spec.name == "listings" else sold_cte("ledger")
+    month = f"strftime(t.{spec.date_column}, '%Y-%m')"
+    return (f"WITH {ledger}, {rates_cte()} SELECT t.*, {flag_columns()}, {month} AS year_month, "
+            f"m.rate_30yr_fixed FROM (SELECT {typed} FROM ledger) t "
+            f"LEFT JOIN monthly m ON m.year_month = {month}")
 
 
 def audit_cte(name: str = "audit") -> str:

@@ -143,3 +143,28 @@ def _compare(spark, folder, con, query, sql):
     mismatches = [(g, w) for g, w in zip(got, want)
                   if len(g) != len(w) or not all(_same(x, y) for x, y in zip(g, w))]
     assert not mismatches[:5]
+
+
+@pytest.mark.parametrize("name,query,sql", [
+    ("listings", curation.curate_listings_ledger, curation.CURATE_LISTINGS_LEDGER_SQL),
+    ("sold", curation.curate_sold_ledger, curation.CURATE_SOLD_LEDGER_SQL),
+], ids=["listings", "sold"])
+def test_curated_ledger_drops_exactly_the_sparse_columns_and_matches_the_rest(
+        spark, sf_dir, duck, name, query, sql):
+    from realtyflow.schema import REQUIRED_FIELDS, SPARSE_THRESHOLD
+    df = query(spark, sf_dir)
+    rel = duck.execute(sql)
+    cols = [d[0] for d in rel.description]
+    rows = rel.fetchall()
+    rates = {c: r for ledger, c, r in duck.execute(curation.COLUMN_MISSING_RATES_SQL).fetchall()
+             if ledger == name}
+    sparse = {c for c in cols if c in rates and c not in REQUIRED_FIELDS and rates[c] > SPARSE_THRESHOLD}
+    assert set(cols) - set(df.columns) == sparse
+    kept = [c for c in cols if c not in sparse]
+    assert df.columns == kept
+    index = [cols.index(c) for c in kept]
+    got = _sorted_rows(df.collect())
+    want = _sorted_rows(tuple(r[i] for i in index) for r in rows)
+    assert len(got) == len(want)
+    mismatches = [(g, w) for g, w in zip(got, want) if not all(_same(x, y) for x, y in zip(g, w))]
+    assert not mismatches[:5]
