@@ -83,3 +83,35 @@ def test_stream_equals_upsert_of_every_record(spark, sf_dir, spec):
     got = _rows(tuple(r) for r in ledger_stream.stream_ledger(Workspace(spark, sf_dir), spec)
                 .select(*spec.fields).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("spec", [LISTINGS, SOLD], ids=["listings", "sold"])
+def test_run_log_and_late_records_equal_the_literal_loop(spark, sf_dir, spec):
+    con = _duck(sf_dir, spec)
+    runs = con.execute("SELECT batch_id, min(landed_at) FROM feed_pages "
+                       f"WHERE ledger = '{spec.name}' GROUP BY 1 ORDER BY 1").fetchall()
+    d = q.ts(spec.date_column)
+    want_log, want_late = [], []
+    for batch_id, now in runs:
+        mark = con.execute(f"SELECT coalesce(max({d}), TIMESTAMP '2024-01-01') FROM ledger").fetchone()[0]
+        now = now.replace(tzinfo=None)
+        lo = f"date_trunc('millisecond', TIMESTAMP '{mark}')"
+        hi = f"date_trunc('millisecond', TIMESTAMP '{now}')"
+        counted = f"batch_id = {batch_id} AND {d} >= {lo} AND {d} < {hi} {_closed(spec)}"
+        seen = con.execute(f"SELECT count(*) FROM recs WHERE batch_id = {batch_id}").fetchone()[0]
+        taken = con.execute(f"SELECT count(*) FROM recs WHERE {counted}").fetchone()[0]
+        added = con.execute(f"SELECT count(DISTINCT {KEY}) FROM recs WHERE {counted} "
+                            f"AND {KEY} NOT IN (SELECT {KEY} FROM ledger)").fetchone()[0]
+        late = con.execute(f"SELECT page_id, position, {KEY}, {d} FROM recs "
+                           f"WHERE batch_id = {batch_id} AND {d} < {lo} {_closed(spec)}").fetchall()
+        want_late += [(*r, mark) for r in late]
+        _upsert(con, spec, counted)
+        rows_after = con.execute("SELECT count(*) FROM ledger").fetchone()[0]
+        want_log.append((batch_id, now, mark, seen, taken, added, rows_after))
+    ws = sync.Workspace(spark, sf_dir)
+    got_log = sorted(tuple(r)[1:] for r in sync.run_log(ws, spec).collect())
+    assert got_log == sorted(want_log)
+    got_late = sorted((r["page_id"], r["position"], r[KEY], r["record_date"], r["mark"])
+                      for r in sync.late_feed_records(spark, sf_dir).collect()
+                      if r["ledger"] == spec.name)
+    assert got_late == sorted(want_late)
