@@ -115,3 +115,24 @@ def test_run_log_and_late_records_equal_the_literal_loop(spark, sf_dir, spec):
                       for r in sync.late_feed_records(spark, sf_dir).collect()
                       if r["ledger"] == spec.name)
     assert got_late == sorted(want_late)
+
+
+def test_ledger_change_diff_equals_the_literal_loop(spark, sf_dir):
+    spec = LISTINGS
+    con = _duck(sf_dir, spec)
+    con.execute("CREATE TABLE before AS SELECT * FROM ledger")
+    runs = con.execute("SELECT batch_id, min(landed_at) FROM feed_pages "
+                       f"WHERE ledger = '{spec.name}' GROUP BY 1 ORDER BY 1").fetchall()
+    d = q.ts(spec.date_column)
+    for batch_id, now in runs:
+        mark = con.execute(f"SELECT coalesce(max({d}), TIMESTAMP '2024-01-01') FROM ledger").fetchone()[0]
+        now = now.replace(tzinfo=None)
+        _upsert(con, spec, f"batch_id = {batch_id} AND {d} >= date_trunc('millisecond', TIMESTAMP '{mark}') "
+                           f"AND {d} < date_trunc('millisecond', TIMESTAMP '{now}')")
+    differ = " + ".join(f"(a.{f} IS DISTINCT FROM b.{f})::INT" for f in spec.fields if f != KEY)
+    want = sorted(con.execute(
+        f"SELECT * FROM (SELECT a.{KEY}, CASE WHEN b.{KEY} IS NULL THEN 'added' ELSE 'changed' END, "
+        f"CASE WHEN b.{KEY} IS NULL THEN {len(spec.fields)} ELSE {differ} END AS n "
+        f"FROM ledger a LEFT JOIN before b ON a.{KEY} = b.{KEY}) WHERE n > 0").fetchall())
+    got = sorted(tuple(r) for r in sync.ledger_change_diff(spark, sf_dir).collect())
+    assert got == want
