@@ -168,3 +168,34 @@ def test_curated_ledger_drops_exactly_the_sparse_columns_and_matches_the_rest(
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if not all(_same(x, y) for x, y in zip(g, w))]
     assert not mismatches[:5]
+
+
+def test_wide_table_equals_a_join_of_the_curated_statements(spark, sf_dir, duck):
+    from realtyflow.plans.curation import curated_ledger
+    from realtyflow.schema import KEY, LISTINGS, SOLD
+    from realtyflow.sources.tables import Workspace
+    ws = Workspace(spark, sf_dir)
+    kept = {s.name: curated_ledger(ws, s).columns for s in (LISTINGS, SOLD)}
+    for name, spec, sql in (("wide_l", LISTINGS, curation.CURATE_LISTINGS_LEDGER_SQL),
+                            ("wide_s", SOLD, curation.CURATE_SOLD_LEDGER_SQL)):
+        duck.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT {', '.join(kept[spec.name])} FROM ({sql})")
+    clash = set(kept["listings"]) - {KEY}
+    sold_cols = [f"s.{c} AS {c}_sold" if c in clash else f"s.{c}" for c in kept["sold"] if c != KEY]
+    rel = duck.execute(f"SELECT l.*, {', '.join(sold_cols)} FROM wide_l l "
+                       f"LEFT JOIN wide_s s USING ({KEY})")
+    cols = [(d[0], str(d[1])) for d in rel.description]
+    want = []
+    for row in rel.fetchall():
+        for (c, kind), v in zip(cols, row):
+            if c == KEY:
+                continue
+            slot = {"VARCHAR": 0, "DOUBLE": 1, "TIMESTAMP": 2, "BOOLEAN": 3}[kind]
+            fields = [None, None, None, None]
+            fields[slot] = v
+            want.append((row[0], c, *fields))
+    got = [tuple(r) for r in publish.publish_wide_table(spark, sf_dir).collect()]
+    assert len(got) == len(want)
+    got_sorted, want_sorted = _sorted_rows(got), _sorted_rows(want)
+    mismatches = [(g, w) for g, w in zip(got_sorted, want_sorted)
+                  if not all(_same(x, y) for x, y in zip(g, w))]
+    assert not mismatches[:5]
