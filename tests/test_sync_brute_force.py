@@ -136,3 +136,26 @@ def test_ledger_change_diff_equals_the_literal_loop(spark, sf_dir):
         f"FROM ledger a LEFT JOIN before b ON a.{KEY} = b.{KEY}) WHERE n > 0").fetchall())
     got = sorted(tuple(r) for r in sync.ledger_change_diff(spark, sf_dir).collect())
     assert got == want
+
+
+def test_stream_market_metrics_equal_metrics_of_the_upserted_ledgers(spark, sf_dir):
+    import math
+    from realtyflow.plans import publish
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("listing_exports", "sold_exports", "feed_pages", "rate_observations"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+    for spec in (LISTINGS, SOLD):
+        cte = q.listings_cte("base") if spec is LISTINGS else q.sold_cte("base")
+        con.execute(f"CREATE OR REPLACE TABLE ledger AS WITH {cte} SELECT {', '.join(spec.fields)} FROM base")
+        con.execute(f"CREATE OR REPLACE TABLE recs AS SELECT * FROM ({q.feed_records_sql(spec.fields)}) "
+                    f"WHERE ledger = '{spec.name}'")
+        _upsert(con, spec, f"true {_closed(spec)}")
+        con.execute(f"CREATE TABLE {spec.name} AS SELECT * FROM ledger")
+    want = _rows(con.execute(publish.metrics_sql("")).fetchall())
+    got = _rows(tuple(r) for r in ledger_stream.stream_market_metrics(spark, sf_dir).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3]
+        for x, y in zip(g[3:], w[3:]):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
