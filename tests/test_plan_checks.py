@@ -62,3 +62,35 @@ def test_model_sample_at_scale_has_exactly_n_distinct_complete_rows(spark, root_
     assert len(rows) == modeling.SAMPLE_SIZE
     assert len({r["ListingKey"] for r in rows}) == modeling.SAMPLE_SIZE
     assert all(v is not None for r in rows for v in r)
+
+
+def test_regression_and_vif_at_scale_match_numpy_on_the_sample(spark, root_dir):
+    import numpy as np
+    sf = f"{root_dir}/sf0.1"
+    rows = modeling.model_input_sample(spark, sf).collect()
+    area = np.array([r["LivingArea"] for r in rows])
+    beds = np.array([r["BedroomsTotal"] for r in rows])
+    baths = np.array([r["BathroomsTotal"] for r in rows])
+    orig = np.array([r["OriginalListPrice"] for r in rows])
+    rate = np.array([r["rate_30yr_fixed"] for r in rows])
+    y = np.array([r["ClosePrice"] for r in rows])
+    x = np.column_stack([np.ones(len(rows)), area, beds, orig, rate, area * beds, orig * rate])
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ beta
+    sigma2 = resid @ resid / (len(rows) - x.shape[1])
+    se = np.sqrt(np.diag(sigma2 * np.linalg.inv(x.T @ x)))
+    terms = ["const", "LivingArea", "BedroomsTotal", "OriginalListPrice", "rate_30yr_fixed",
+             "LivingArea_x_BedroomsTotal", "OriginalListPrice_x_rate_30yr_fixed"]
+    got = {r["term"]: r for r in modeling.ols_coefficients(spark, sf).collect()}
+    assert set(got) == set(terms)
+    for i, t in enumerate(terms):
+        assert got[t]["coefficient"] == pytest.approx(beta[i], rel=1e-6, abs=1e-6 * abs(beta).max())
+        assert got[t]["std_error"] == pytest.approx(se[i], rel=1e-5)
+    features = {"LivingArea": area, "BedroomsTotal": beds, "BathroomsTotal": baths,
+                "OriginalListPrice": orig}
+    vif = {r[0]: r[1] for r in modeling.variance_inflation(spark, sf).collect()}
+    for f, v in features.items():
+        others = np.column_stack([np.ones(len(rows))] + [w for g, w in features.items() if g != f])
+        fitted = others @ np.linalg.lstsq(others, v, rcond=None)[0]
+        r2 = 1 - ((v - fitted) ** 2).sum() / ((v - v.mean()) ** 2).sum()
+        assert vif[f] == pytest.approx(1 / (1 - r2), rel=1e-6)
