@@ -94,3 +94,30 @@ def test_regression_and_vif_at_scale_match_numpy_on_the_sample(spark, root_dir):
         fitted = others @ np.linalg.lstsq(others, v, rcond=None)[0]
         r2 = 1 - ((v - fitted) ** 2).sum() / ((v - v.mean()) ** 2).sum()
         assert vif[f] == pytest.approx(1 / (1 - r2), rel=1e-6)
+
+
+def test_kmeans_at_scale_is_a_fixed_point_and_labels_follow_the_rule(spark, root_dir):
+    import numpy as np
+    from realtyflow.operators import models
+    sf = f"{root_dir}/sf0.1"
+    seg = modeling.kmeans_segments(spark, sf).collect()
+    zcols = [c for c in seg[0].asDict() if c.endswith("_z")]
+    z = np.array([[r[c] for c in zcols] for r in seg])
+    cluster = np.array([r["Cluster"] for r in seg])
+    assert len(seg) == modeling.SAMPLE_SIZE and set(cluster) == {0, 1, 2, 3}
+    # Converged k-means: every row lies at its nearest cluster mean.
+    centers = np.array([z[cluster == c].mean(axis=0) for c in range(4)])
+    dist = ((z[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    own = dist[np.arange(len(seg)), cluster]
+    assert np.all(own <= dist.min(axis=1) + 1e-6)
+    profile = sorted(modeling.cluster_profile(spark, sf).collect(), key=lambda r: r["Cluster"])
+    assert sum(r["Records"] for r in profile) == modeling.SAMPLE_SIZE
+    prices = [r["MeanClosePrice"] for r in profile]
+    assert prices == sorted(prices)
+    labels = {r["Cluster"]: r["MarketSegment"] for r in modeling.market_segment_labels(spark, sf).collect()}
+    by_price = sorted(profile, key=lambda r: (r["MeanClosePrice"], r["Cluster"]))
+    middle = sorted(by_price[1:3], key=lambda r: (-r["MeanDaysOnMarket"], r["MeanClosePrice"]))
+    assert labels[by_price[0]["Cluster"]] == models.ENTRY_LEVEL
+    assert labels[by_price[3]["Cluster"]] == models.LUXURY
+    assert labels[middle[0]["Cluster"]] == models.SLOW_MOVING
+    assert labels[middle[1]["Cluster"]] == models.INVESTMENT
