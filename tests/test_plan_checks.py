@@ -121,3 +121,46 @@ def test_kmeans_at_scale_is_a_fixed_point_and_labels_follow_the_rule(spark, root
     assert labels[by_price[3]["Cluster"]] == models.LUXURY
     assert labels[middle[0]["Cluster"]] == models.SLOW_MOVING
     assert labels[middle[1]["Cluster"]] == models.INVESTMENT
+
+
+def test_bands_correlations_fit_and_zscores_at_scale_match_numpy(spark, root_dir):
+    import numpy as np
+    sf = f"{root_dir}/sf0.1"
+    rows = modeling.model_input_sample(spark, sf).collect()
+    cols = {c: np.array([r[c] for r in rows]) for c in
+            ("ClosePrice", "LivingArea", "DaysOnMarket", "rate_30yr_fixed", "BedroomsTotal",
+             "OriginalListPrice")}
+    cutoff = np.median(cols["rate_30yr_fixed"])
+    band = np.where(cols["rate_30yr_fixed"] <= cutoff, "Low rate", "High rate")
+    got_band = {r["ListingKey"]: (r["MortgageRateBand"], r["cutoff"])
+                for r in modeling.median_rate_band(spark, sf).collect()}
+    for r, b in zip(rows, band):
+        assert got_band[r["ListingKey"]][0] == b
+        assert got_band[r["ListingKey"]][1] == pytest.approx(cutoff)
+    variables = ["ClosePrice", "LivingArea", "DaysOnMarket", "rate_30yr_fixed"]
+    for r in modeling.pairwise_correlations(spark, sf).collect():
+        mask = band == r["MortgageRateBand"]
+        a, b = cols[r["var_a"]][mask], cols[r["var_b"]][mask]
+        assert r["n"] == mask.sum()
+        assert r["var_a"] in variables and r["var_b"] in variables
+        if a.std() == 0 or b.std() == 0:
+            assert r["correlation"] is None
+        else:
+            assert r["correlation"] == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
+    area, beds = cols["LivingArea"], cols["BedroomsTotal"]
+    orig, rate, y = cols["OriginalListPrice"], cols["rate_30yr_fixed"], cols["ClosePrice"]
+    x = np.column_stack([np.ones(len(rows)), area, beds, orig, rate, area * beds, orig * rate])
+    resid = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    fit = modeling.ols_fit_statistics(spark, sf).collect()[0]
+    assert (fit["n"], fit["df_model"], fit["df_resid"]) == (len(rows), 6, len(rows) - 7)
+    assert fit["r_squared"] == pytest.approx(1 - resid @ resid / ((y - y.mean()) ** 2).sum(), rel=1e-9)
+    coef = {r["term"]: r for r in modeling.ols_coefficients(spark, sf).collect()}
+    for r in modeling.interaction_significance(spark, sf).collect():
+        assert r["Coefficient"] == pytest.approx(coef[r["Interaction"]]["coefficient"])
+        assert r["PValue"] == pytest.approx(coef[r["Interaction"]]["p_value"])
+        assert r["SignificantAt5Pct"] == (r["PValue"] < 0.05)
+    z = {r["ListingKey"]: r for r in modeling.standardized_features(spark, sf).collect()}
+    for f in ("ClosePrice", "LivingArea", "DaysOnMarket"):
+        want = (cols[f] - cols[f].mean()) / cols[f].std()
+        got = np.array([z[r["ListingKey"]][f + "_z"] for r in rows])
+        assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
