@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from realtyflow.operators.joins import BROADCAST_ROW_LIMIT
+
 # Groups with at most this many distinct values use the percentile aggregate.
 DISTINCT_LIMIT = 1_000_000
 _INDEX_MASK = (1 << 33) - 1
@@ -96,7 +98,9 @@ def _select_ranks(v: DataFrame, group, probs, sizes: dict, partitions: int | Non
         schema = ", ".join([f"`{g}` {dict(v.dtypes)[g]}" for g in group]
                            + ["__pid int", "__idx long", "__rank long"])
         targets = spark.createDataFrame(wanted, schema)
-        picked = ordered.join(F.broadcast(targets), [*group, "__pid", "__idx"]).select(
+        if len(wanted) <= BROADCAST_ROW_LIMIT:
+            targets = F.broadcast(targets)
+        picked = ordered.join(targets, [*group, "__pid", "__idx"]).select(
             *group, "__rank", "__v").collect()
     finally:
         ordered.unpersist()
