@@ -45,6 +45,7 @@ CASES = [
     ("review_queue", audit.review_queue, audit.REVIEW_QUEUE_SQL),
     ("key_violations", audit.key_violations, audit.KEY_VIOLATIONS_SQL),
     ("feed_records", sync.feed_records, sync.FEED_RECORDS_SQL),
+    ("page_chain_audit", sync.page_chain_audit, sync.PAGE_CHAIN_AUDIT_SQL),
     ("iqr_outliers", explore.iqr_outliers, explore.IQR_OUTLIERS_SQL),
     ("distribution_histograms", explore.distribution_histograms, explore.DISTRIBUTION_HISTOGRAMS_SQL),
     ("rate_coverage", curation.rate_coverage, curation.RATE_COVERAGE_SQL),
@@ -94,6 +95,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     "rate_series_gaps")] + [
     ("key_violations", audit.key_violations, audit.KEY_VIOLATIONS_SQL),
     ("feed_records", sync.feed_records, sync.FEED_RECORDS_SQL),
+    ("page_chain_audit", sync.page_chain_audit, sync.PAGE_CHAIN_AUDIT_SQL),
 ]
 
 

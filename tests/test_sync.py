@@ -112,6 +112,12 @@ def test_feed_records_and_chain_audit(spark, tables):
     assert audit[("sold", 0)]["chain_ok"] is True and audit[("sold", 0)]["records"] == 2
     bad = audit[("listings", 0)]
     assert (bad["repeated_links"], bad["non_text_links"], bad["chain_ok"]) == (1, 1, False)
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_pages AS SELECT * FROM read_parquet('{tables.dir}/feed_pages.parquet')")
+    cols = ["ledger", "batch_id", "pages", "records", "repeated_links", "non_text_links", "chain_ok"]
+    want = {(r[0], r[1]): dict(zip(cols, r)) for r in con.execute(sync.PAGE_CHAIN_AUDIT_SQL).fetchall()}
+    assert want == audit
 
 
 def _stream_input(tables):
