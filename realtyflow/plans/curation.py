@@ -216,3 +216,27 @@ def _curated_duckdb_sql():
 
 
 CURATE_LISTINGS_LEDGER_SQL, CURATE_SOLD_LEDGER_SQL = _curated_duckdb_sql()
+
+
+def _curation_statistics_sql():
+    from realtyflow.plans import sql_text as q
+    from realtyflow.schema import DASHBOARD_FIELDS, REQUIRED_FIELDS, SPARSE_THRESHOLD
+    parts = []
+    for spec, curated in ((LISTINGS, CURATE_LISTINGS_LEDGER_SQL), (SOLD, CURATE_SOLD_LEDGER_SQL)):
+        optional = [f for f in DASHBOARD_FIELDS if f not in REQUIRED_FIELDS and f in spec.fields]
+        names = ", ".join(f"'{f}'" for f in optional)
+        required = ", ".join(f"'{f}'" for f in REQUIRED_FIELDS)
+        width = len(REQUIRED_FIELDS) + len(optional) + 6
+        parts.append(
+            f"SELECT '{spec.name}' AS ledger, c.n::BIGINT AS rows_in, c.n::BIGINT AS rows_out, "
+            f"{len(spec.fields)}::BIGINT AS columns_in, ({width} - d.whitelisted)::BIGINT AS columns_out, "
+            "d.sparse::BIGINT AS sparse_dropped, c.no_rate::BIGINT AS rows_without_rate FROM "
+            f"(SELECT count(*) AS n, count(*) FILTER (WHERE rate_30yr_fixed IS NULL) AS no_rate "
+            f"FROM ({curated})) c, "
+            "(SELECT count(*) AS sparse, count(*) FILTER (WHERE column_name IN "
+            f"({names})) AS whitelisted FROM ({COLUMN_MISSING_RATES_SQL}) WHERE ledger = '{spec.name}' "
+            f"AND column_name NOT IN ({required}) AND missing_rate > {SPARSE_THRESHOLD}) d")
+    return " UNION ALL ".join(parts)
+
+
+CURATION_RUN_STATISTICS_SQL = _curation_statistics_sql()

@@ -19,6 +19,8 @@ CASES = [
     ("monthly_mortgage_rates", curation.monthly_mortgage_rates, curation.MONTHLY_MORTGAGE_RATES_SQL),
     ("rate_series_gaps", curation.rate_series_gaps, curation.RATE_SERIES_GAPS_SQL),
     ("column_missing_rates", curation.column_missing_rates, curation.COLUMN_MISSING_RATES_SQL),
+    ("curation_run_statistics", curation.curation_run_statistics,
+     curation.CURATION_RUN_STATISTICS_SQL),
     ("sparse_column_report", curation.sparse_column_report, curation.SPARSE_COLUMN_REPORT_SQL),
     ("quality_audit_rows", audit.quality_audit_rows, audit.QUALITY_AUDIT_ROWS_SQL),
     ("flag_prevalence", audit.flag_prevalence, audit.FLAG_PREVALENCE_SQL),
