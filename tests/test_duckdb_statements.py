@@ -31,6 +31,7 @@ CASES = [
     ("unmatched_sales", audit.unmatched_sales, audit.UNMATCHED_SALES_SQL),
     ("unsold_with_close_date", audit.unsold_with_close_date, audit.UNSOLD_WITH_CLOSE_DATE_SQL),
     ("publish_market_metrics", publish.publish_market_metrics, publish.PUBLISH_MARKET_METRICS_SQL),
+    ("publish_run_statistics", publish.publish_run_statistics, publish.PUBLISH_RUN_STATISTICS_SQL),
     ("absorption_by_property_type", publish.absorption_by_property_type,
      publish.PROPERTY_TYPE_ABSORPTION_SQL),
     ("clean_absorption_metrics", publish.clean_absorption_metrics,
