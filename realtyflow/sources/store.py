@@ -91,7 +91,8 @@ class VersionedTable:
         return reader.format(self.fmt).load(self.version_path(v))
 
     def has_version(self, version: int) -> bool:
-        return version in self.versions()
+        """Whether the version was written completely; one lookup, not a listing."""
+        return path_exists(self.spark, f"{self.version_path(version)}/_SUCCESS")
 
     def publish(self, df: DataFrame, version: int | None = None, **options) -> int:
         """Write df as a new version and return its number.
