@@ -78,6 +78,15 @@ def _batch_records(pages: DataFrame, spec: LedgerSpec):
             check["read"], check["taken"])
 
 
+def _previous_version(table, version: int):
+    """The version a micro-batch builds on: version - 1, since batch ids are consecutive.
+
+    One lookup instead of a listing of every version; if that version is
+    missing, the newest complete one.
+    """
+    return version - 1 if table.has_version(version - 1) else table.latest_version()
+
+
 LOG_SCHEMA = ("micro_batch long, records_read long, records_taken long, keys_added long, "
               "rows_after long")
 
@@ -105,13 +114,13 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
         batch = batch.persist()
         try:
             records, read, taken = _batch_records(batch, spec)
-            previous = log.latest_version()
+            previous = _previous_version(log, version)
             if previous is not None:
                 rows_before = log.read(previous).first()["rows_after"]
             else:
-                rows_before = store.read(store.latest_version()).count()
+                rows_before = store.read(_previous_version(store, version)).count()
             if not store.has_version(version):
-                current = store.read(store.latest_version())
+                current = store.read(_previous_version(store, version))
                 store.publish(merge_by_arrival(current, records, spec.fields), version=version)
             # Counted from the published version: an action, exact even if a stage re-ran.
             rows_after = store.read(version).count()
