@@ -32,7 +32,8 @@ def null_safe_semi_join(left: DataFrame, right: DataFrame, on: Sequence[str], ro
     left is never shuffled. Beyond it, the keys matching at least
     (matched rows / max_rows) rows, of which there are at most max_rows, are
     broadcast; only rows of the other keys go through a shuffled join, where
-    no key brings more than that many rows to one task.
+    no key brings more than that many rows to one task. A bound of zero
+    broadcasts nothing, so every key goes through the shuffled join.
     """
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in on], F.col(rows).alias("__rows"))
 
@@ -41,6 +42,8 @@ def null_safe_semi_join(left: DataFrame, right: DataFrame, on: Sequence[str], ro
         return lhs.join(rhs, cond, how)
 
     keys = renamed.select(*[f"__r_{c}" for c in on], "__rows")
+    if max_rows <= 0:
+        return semi(left, keys)
     if keys.limit(max_rows + 1).count() <= max_rows:
         return semi(left, F.broadcast(keys))
     total = keys.agg(F.sum("__rows")).first()[0] or 0
