@@ -48,10 +48,13 @@ def frequent_grams(docs: DataFrame, grams: Grams, lower: bool, share: float = FR
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [distinct_per_text(*grams(s))[0] for s in words.slices(batch.column(0), lower)]
-            h, n = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
-            shared = n > max(1, batch.num_rows * share / 4)
-            yield pa.record_batch({"gram": h[shared].view(np.int64), "texts": n[shared].astype(np.int64)})
+            h = np.concatenate([np.zeros(0, np.uint64), *(distinct_per_text(*grams(s))[0] for s in words.slices(batch.column(0), lower))])
+            h.sort()
+            least = max(2, int(batch.num_rows * share / 4))
+            # Sorted, an n-gram of that many texts equals the one that many places further on.
+            starts = h[:max(0, len(h) - least + 1)]
+            shared, n = np.unique(starts[starts == h[least - 1:]], return_counts=True)
+            yield pa.record_batch({"gram": shared.view(np.int64), "texts": n.astype(np.int64) + least - 1})
 
     total = docs.count()
     rows = (docs.select("text").mapInArrow(count, "gram long, texts long")
@@ -96,6 +99,7 @@ def pack(grams: np.ndarray, payloads: dict[str, np.ndarray], fragments: int) ->
 
 def unpack(table: pa.Table, *payloads: str) -> list[np.ndarray]:
     """The n-grams and payloads of all blocks of a fragment, sorted by n-gram."""
-    grams = np.concatenate([np.cumsum(unplanes(b.as_py()), dtype=np.uint64) for b in table["grams"]])
+    none = np.zeros(0, np.uint64)
+    grams = np.concatenate([none, *(np.cumsum(unplanes(b.as_py()), dtype=np.uint64) for b in table["grams"])])
     order = np.argsort(grams, kind="stable")
-    return [grams[order], *(np.concatenate([unplanes(b.as_py()) for b in table[p]])[order] for p in payloads)]
+    return [grams[order], *(np.concatenate([none, *(unplanes(b.as_py()) for b in table[p])])[order] for p in payloads)]

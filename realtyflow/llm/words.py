@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space and the control characters 9 to 13.
 All of these are single UTF-8 bytes, so words are found on the encoded text
-without decoding it. Work goes through the texts in slices of a few megabytes,
+without decoding it. Work goes through the texts in slices of about a megabyte,
 which bounds the memory of a task whatever its batch holds.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -33,7 +33,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        steps = np.full(max(n, SLICE_BYTES // 2), base, dtype=np.uint64)
+        steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
         steps[0] = 1
         table = np.cumprod(steps, dtype=np.uint64)
         _powers[base] = table
@@ -103,7 +103,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
-    """The words of a text column, a few megabytes of whole texts at a time.
+    """The words of a text column, about a megabyte of whole texts at a time.
 
     lower: fold A-Z (and no other letters) to a-z first.
     """
