@@ -97,9 +97,8 @@ def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
     return within.unionByName(between).groupBy("fragment").applyInArrow(compact, _PATHS)
 
 
-def _kept(text: str | None, spans: list[tuple[int, int]]) -> tuple[int, int, str]:
+def _kept(parts: list[bytes], spans: list[tuple[int, int]]) -> tuple[int, int, str]:
     """Number of words, how many the spans cover, and the hash of the others joined by spaces."""
-    parts = (text or "").encode().split()
     keep = np.ones(len(parts), dtype=bool)
     for start, length in spans:
         keep[start:start + length] = False
@@ -107,44 +106,40 @@ def _kept(text: str | None, spans: list[tuple[int, int]]) -> tuple[int, int, str
     return len(parts), len(parts) - len(left), hashlib.sha256(b" ".join(left)).hexdigest()
 
 
-_RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
+def _read_again(docs: DataFrame, paths: DataFrame) -> DataFrame:
+    """The texts that paths run through, read once.
 
-
-def _remove(docs: DataFrame, paths: DataFrame) -> DataFrame:
-    """Results of the documents with paths, whose texts alone are shuffled."""
+    Per document: what is left of it without its own paths, and a digest of
+    every span that is a path or the source of one. Only these texts are shuffled.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(r["doc_id"], *_kept(r["text"], [(s["start"], s["words"]) for s in r["spans"]])) for r in batch.to_pylist()]
-            yield pa.record_batch({n: pa.array(v, t) for (n, t), v in zip((("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())),
-                                                                          zip(*out) if out else [[]] * 4)})
+            for r in batch.to_pylist():
+                parts = (r["text"] or "").encode().split()
+                n, removed, kept = _kept(parts, [(s["start"], s["words"]) for s in r["spans"] if s["own"]])
+                digests = [{"start": s["start"], "words": s["words"],
+                            "digest": hashlib.blake2b(b" ".join(parts[s["start"]:s["start"] + s["words"]]), digest_size=16).digest()} for s in r["spans"]]
+                yield pa.RecordBatch.from_pylist([{"doc_id": r["doc_id"], "n_words": n, "n_removed": removed, "kept_sha256": kept, "spans": digests}], _READ)
 
-    spans = paths.groupBy("doc_id").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
-    return likely_members(docs, spans).join(spans, "doc_id").mapInArrow(run, _RESULT)
+    own = paths.select("doc_id", "start", "words", F.lit(True).alias("own"))
+    source = paths.select(F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), "words", F.lit(False).alias("own"))
+    # A source that very many documents copy lists each of its spans once.
+    spans = (own.unionByName(source).groupBy("doc_id", "start", "words").agg(F.max("own").alias("own"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "own")).alias("spans")))
+    return likely_members(docs, spans).join(spans, "doc_id").mapInArrow(
+        run, "doc_id long, n_words long, n_removed long, kept_sha256 string, spans array<struct<start:int,words:int,digest:binary>>")
 
 
-def _differing(docs: DataFrame, paths: DataFrame) -> DataFrame:
-    """Paths whose words, read again at both coordinates, are not the same."""
+_READ = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()),
+                   ("spans", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("digest", pa.binary())])))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts, lengths, digests = [], [], [], []
-            for r in batch.to_pylist():
-                parts = (r["text"] or "").encode().split()
-                for s in r["spans"]:
-                    ids.append(r["doc_id"])
-                    starts.append(s["start"])
-                    lengths.append(s["words"])
-                    digests.append(hashlib.blake2b(b" ".join(parts[s["start"]:s["start"] + s["words"]]), digest_size=16).digest())
-            yield pa.record_batch({"id": pa.array(ids, pa.int64()), "at": pa.array(starts, pa.int32()), "length": pa.array(lengths, pa.int32()), "digest": pa.array(digests, pa.binary())})
 
-    # A source that very many documents copy lists each of its spans once.
-    spans = (paths.select("doc_id", "start", "words").unionByName(paths.select(F.col("source_id").alias("doc_id"), F.col("source_start").alias("start"), "words"))
-             .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("spans")))
-    read = likely_members(docs, spans).join(spans, "doc_id").mapInArrow(run, "id long, at int, length int, digest binary").distinct().checkpoint()
-    here = read.toDF("doc_id", "start", "words", "digest")
-    there = read.toDF("source_id", "source_start", "words", "source_digest")
-    return (paths.join(here, ["doc_id", "start", "words"]).join(there, ["source_id", "source_start", "words"])
+def _differing(paths: DataFrame, read: DataFrame) -> DataFrame:
+    """Paths whose words are not the same at both coordinates."""
+    digests = read.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.start", "s.words", "s.digest").distinct()
+    source = digests.toDF("source_id", "source_start", "words", "source_digest")
+    return (paths.join(digests, ["doc_id", "start", "words"]).join(source, ["source_id", "source_start", "words"])
             .filter("digest <> source_digest").select(*paths.columns))
 
 
@@ -157,25 +152,26 @@ def remove_repeated_passages(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFram
 
     Null, blank and short texts have no window and lose nothing. Rows without
     doc_id neither lose words nor make others lose any. Rows that repeat a
-    doc_id are taken as one document: a span found in one applies to each. An
-    empty table gives an empty result; other columns are ignored.
+    doc_id are taken as one document; if their texts differ and lose words, all
+    report the text whose kept_sha256 is least. An empty table gives an empty result; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     paths = repeated_paths(docs, k).checkpoint()
-    wrong = _differing(docs, paths).checkpoint()
+    read = _read_again(docs, paths).checkpoint()
+    wrong = _differing(paths, read).checkpoint()
     if not wrong.isEmpty():
-        paths = paths.join(wrong, paths.columns, "left_anti")
+        read = _read_again(docs, paths.join(wrong, paths.columns, "left_anti"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, _, digests = zip(*[_kept(t.as_py(), []) for t in batch.column(1)]) if batch.num_rows else ([], [], [])
+            n, _, digests = zip(*[_kept((t.as_py() or "").encode().split(), []) for t in batch.column(1)]) if batch.num_rows else ([], [], [])
             yield pa.record_batch({"doc_id": batch.column(0), "all_words": pa.array(n, pa.int64()), "whole": pa.array(digests, pa.string())})
 
     return (docs.mapInArrow(whole, "doc_id long, all_words long, whole string")
-            .join(_remove(docs, paths).dropDuplicates(["doc_id", "n_words"]), "doc_id", "left")
-            .select("doc_id", F.col("all_words").alias("n_words"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-                    F.coalesce("kept_sha256", "whole").alias("kept_sha256")))
+            .join(read.groupBy("doc_id").agg(F.min(F.struct("kept_sha256", "n_removed")).alias("left")), "doc_id", "left")
+            .select("doc_id", F.col("all_words").alias("n_words"), F.coalesce("left.n_removed", F.lit(0)).alias("n_removed"),
+                    F.coalesce("left.kept_sha256", "whole").alias("kept_sha256")))
 
 
 def repeated_passage_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
