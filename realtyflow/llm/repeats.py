@@ -47,7 +47,7 @@ def frequent_grams(docs: DataFrame, grams: Grams, lower: bool, share: float = FR
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.gathered(batches):
             h = np.concatenate([np.zeros(0, np.uint64), *(distinct_per_text(*grams(s))[0] for s in words.slices(batch.column(0), lower))])
             h.sort()
             least = max(2, int(batch.num_rows * share / 4))

@@ -120,9 +120,11 @@ def plan_mix(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
               .withColumn("draws", F.col("whole") + F.col("gap").isNotNull().cast("long"))
               .withColumn("first", F.sum("draws").over(order) - F.col("draws")).checkpoint())
 
-    # The last block of a source fills what is left of its target with the documents that still fit, in random order.
+    # The last block of a source fills what is left of its target with the documents that still fit: in random
+    # order, but the small ones last and by size, so that they close the gap.
+    small = F.col("size") * 20 < F.col("gap")
     fits = F.aggregate(
-        F.array_sort(F.collect_list(F.struct("key", "size"))),
+        F.array_sort(F.collect_list(F.struct(small.alias("small"), F.when(small, -F.col("size")).otherwise(0).alias("by_size"), "key", "size"))),
         F.struct(F.first("gap").alias("left"), F.array().cast("array<bigint>").alias("keys")),
         lambda s, d: F.when(d["size"] <= s["left"] + 0.5, F.struct((s["left"] - d["size"]).alias("left"), F.concat(s["keys"], F.array(d["key"])).alias("keys"))).otherwise(s),
         lambda s: s["keys"])

@@ -39,7 +39,8 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "sore loser", "pond scum")
 
 _FOLD = str.maketrans(LOOKALIKES)
-_DISGUISE = re.compile(r"[013457@$](?=[^\W\d_])|(?<=[^\W\d_])[013457](?![\d])")
+_DISGUISE = re.compile(r"[013457@$]+(?=[^\W\d_])|(?<=[^\W\d_])[013457]+")
+_LETTERS = str.maketrans(SUBSTITUTES)
 _BREAKS = re.compile(r"[\W_]+")
 
 
@@ -48,7 +49,7 @@ def fold(text: str | None) -> str:
     text = (text or "").lower()
     if not text.isascii():
         text = text.translate(_FOLD)
-    return " " + _BREAKS.sub(" ", _DISGUISE.sub(lambda m: SUBSTITUTES[m[0]], text))
+    return " " + _BREAKS.sub(" ", _DISGUISE.sub(lambda m: m[0].translate(_LETTERS), text))
 
 
 def beginnings(text: str) -> set[str]:

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+# Texts whose n-grams a task gathers before it passes them on.
+GATHERED_TEXTS = 2_500
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -47,6 +49,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts small enough to gather the n-grams of."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, GATHERED_TEXTS):
+            yield batch.slice(at, GATHERED_TEXTS)
+
+
 @dataclass
 class Words:
     """Words of a slice of texts.
