@@ -19,7 +19,7 @@ ISO_DATE_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
     r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
 )
-US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
 COMPACT_DATE_PATTERN = r"^\d{8}$"
 # A plain decimal or exponent form: 850000, -3.5, .5, 850e3.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -37,9 +37,11 @@ def parse_timestamp(col: Column | str) -> Column:
     impossible dates included, is null.
     """
     text = strip_text(_col(col))
+    # A cast wants seconds where an offset follows the time.
+    full = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-].*)$", "$1:00$2")
     return (
-        F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("timestamp"))
-        .when(text.rlike(US_DATE_PATTERN), F.try_to_timestamp(text, F.lit("M/d/yyyy")))
+        F.when(text.rlike(ISO_DATE_PATTERN), full.try_cast("timestamp"))
+        .when(text.rlike(US_DATE_PATTERN), F.try_to_timestamp(text, F.lit("MM/dd/yyyy")))
         .when(text.rlike(COMPACT_DATE_PATTERN), F.try_to_timestamp(text, F.lit("yyyyMMdd")))
     )
 

@@ -1,51 +1,18 @@
 """Student's t and F tail probabilities for regression reports.
 
-Evaluated on the driver for a handful of coefficients, through the
-regularized incomplete beta function (continued fraction, modified Lentz).
+Evaluated on the driver for a handful of coefficients, by the mathematics
+library that Spark itself ships.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _beta_cf(a: float, b: float, x: float, max_iter: int = 500, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, max_iter + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
 
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+def _math3():
+    return SparkSession.active()._jvm.org.apache.commons.math3
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -54,22 +21,13 @@ def t_two_sided_p(t: float, df: float) -> float:
         return math.nan
     if math.isinf(t):
         return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    # The tail itself, not one minus the rest, so that tiny values survive.
+    return _math3().special.Beta.regularizedBeta(df / (df + t * t), df / 2.0, 0.5)
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Quantile of Student's t (p in (0.5, 1)) by bisection on the tail probability."""
-    target = 2.0 * (1.0 - p)
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, df) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_two_sided_p(mid, df) > target:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2.0
+    """Quantile of Student's t."""
+    return _math3().distribution.TDistribution(float(df)).inverseCumulativeProbability(float(p))
 
 
 def f_upper_tail(f: float, d1: float, d2: float) -> float:
@@ -80,4 +38,4 @@ def f_upper_tail(f: float, d1: float, d2: float) -> float:
         return 1.0
     if math.isinf(f):
         return 0.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    return _math3().special.Beta.regularizedBeta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0)

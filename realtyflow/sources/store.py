@@ -4,7 +4,9 @@ A table is a folder of versions ``v=00000001``, ``v=00000002`` ... Each
 version is written by Spark's commit protocol, which leaves ``_SUCCESS``
 only when the whole job succeeded. Readers take the newest complete version,
 so a failed or running write never hides the previous one. A failed write
-removes the unfinished version folder it created itself.
+removes the unfinished version folder it created itself; what a killed process
+leaves behind is passed over, and the version is written beside it as
+``v=00000001.r1``. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d{8})$")
+_VERSION = re.compile(r"^v=(\d{8})(\.r\d+)?$")
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -71,10 +73,18 @@ class VersionedTable:
             if m and st.isDirectory() and fs.exists(
                     self.spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 found.append(int(m.group(1)))
-        return sorted(found)
+        return sorted(set(found))
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+        """Where the version is, if it was written completely, or is to be written.
+
+        Folders that a killed write left without ``_SUCCESS`` are passed over.
+        """
+        path, retry = f"{self.path}/v={version:08d}", 0
+        while path_exists(self.spark, path) and not path_exists(self.spark, f"{path}/_SUCCESS"):
+            retry += 1
+            path = f"{self.path}/v={version:08d}.r{retry}"
+        return path
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -114,7 +124,9 @@ class VersionedTable:
         target = self.version_path(version)
         writer = df.write.mode("errorifexists").format(self.fmt)
         if self.fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
+            # Text goes out as it is, white space around it included.
+            writer = (writer.option("header", True).option("escape", '"')
+                      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         for k, v in options.items():
             writer = writer.option(k, v)
         p, fs = _hadoop(self.spark, target)

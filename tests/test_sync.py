@@ -72,6 +72,19 @@ def test_runs_apply_window_paging_and_upsert(spark, tables):
     assert diff["same"][0] == "changed" and "old" not in diff
 
 
+def test_replaced_record_does_not_raise_the_mark(spark, tables):
+    # Made-up pages for the test: k comes twice in run 0, last with the earlier date.
+    _ledger(tables, [])
+    tables.pages([
+        (1, "listings", 0, 0, utc(2026, 4, 1), page([
+            {"ListingKey": "k", "ListingContractDate": "2026-03-20"}, {"ListingKey": "k", "ListingContractDate": "2026-03-05"}])),
+        (2, "listings", 1, 0, utc(2026, 5, 1), page([{"ListingKey": "n", "ListingContractDate": "2026-03-10"}])),
+    ])
+    assert set(wide_rows(sync.sync_listings_ledger(spark, tables.dir))) == {"k", "n"}
+    log = {r["batch_id"]: r["mark"] for r in sync.sync_run_log(spark, tables.dir).collect() if r["ledger"] == "listings"}
+    assert log[1] == utc(2026, 3, 5)
+
+
 def test_mark_after_now_fails(spark, tables):
     _ledger(tables, [{"ListingKey": "a", "ListingContractDate": "2030-01-01"}])
     tables.pages([(1, "listings", 0, 0, utc(2026, 4, 1), page([]))])
