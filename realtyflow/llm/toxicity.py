@@ -39,17 +39,29 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "idiot proof", "sore loser", "pond scum")
 
 _FOLD = str.maketrans(LOOKALIKES)
-_DISGUISE = re.compile(r"[013457@$]+(?=[^\W\d_])|(?<=[^\W\d_])[013457]+")
+_LOOKALIKE = re.compile(f"[{''.join(LOOKALIKES)}]")
+_DISGUISE = re.compile(r"[013457@$]+")
 _LETTERS = str.maketrans(SUBSTITUTES)
-_BREAKS = re.compile(r"[\W_]+")
+_BREAK = re.compile(r"[^\w\s]+|_+")
+
+
+def _undisguised(run: re.Match) -> str:
+    """A run of substitutes as letters: all of it before a letter, its leading digits after one."""
+    signs, text = run[0], run.string
+    if text[run.end():run.end() + 1].isalpha():
+        return signs.translate(_LETTERS)
+    if text[run.start() - 1:run.start()].isalpha():
+        rest = signs.lstrip("013457")
+        return signs[:len(signs) - len(rest)].translate(_LETTERS) + rest
+    return signs
 
 
 def fold(text: str | None) -> str:
     """Lower-cased words with one space before each, look-alikes and substitutes as the letters they stand for."""
     text = (text or "").lower()
-    if not text.isascii():
+    if not text.isascii() and _LOOKALIKE.search(text):
         text = text.translate(_FOLD)
-    return " " + _BREAKS.sub(" ", _DISGUISE.sub(lambda m: m[0].translate(_LETTERS), text))
+    return " " + " ".join(_BREAK.sub(" ", _DISGUISE.sub(_undisguised, text)).split())
 
 
 def beginnings(text: str) -> set[str]:
@@ -57,25 +69,32 @@ def beginnings(text: str) -> set[str]:
     return {w[:k] for w in set(text.split()) for k in BEGINNING_LETTERS if len(w) >= k}
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Word beginning -> log odds, from rows (text, toxic) of a bounded sample."""
+def learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
+    """Word beginning -> log odds, learned from half 0, from half 1 and from both.
+
+    sample: a bounded sample (folded, toxic 0 or 1, half 0 or 1).
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [Counter() for _ in range(4)]
         for batch in batches:
-            seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic].update(beginnings(fold(text)))
-            # Only beginnings that some toxic text of the batch has can enter the lexicon.
-            words = list(seen[1] or seen[0])
-            yield pa.record_batch({"beginning": pa.array(words, pa.string()), "toxic": pa.array([seen[1][w] for w in words], pa.int64()), "clean": pa.array([seen[0][w] for w in words], pa.int64())})
-
-    totals = dict(labelled.groupBy("toxic").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    rows = (labelled.select("text", "toxic").mapInArrow(count, "beginning string, toxic long, clean long")
-            .groupBy("beginning").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .filter(F.col("toxic") >= max(3, toxic // 100)).withColumn("weight", weight).filter(F.col("weight") >= MIN_WEIGHT))
-    return {r["beginning"]: r["weight"] for r in rows.toLocalIterator()}
+            for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns)):
+                seen[2 * half + toxic].update(beginnings(text))
+        words = list(set().union(*seen))
+        yield pa.record_batch([pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in seen)],
+                              ["beginning", "clean0", "toxic0", "clean1", "toxic1"])
+
+    texts = {(r["half"], r["toxic"]): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
+    rows = (sample.select("folded", "toxic", "half").mapInArrow(count, "beginning string, clean0 long, toxic0 long, clean1 long, toxic1 long")
+            .groupBy("beginning").agg(*(F.sum(c).alias(c) for c in ("clean0", "toxic0", "clean1", "toxic1"))))
+    weights = []
+    for halves in ((0,), (1,), (0, 1)):
+        clean, toxic = (sum(texts.get((h, t), 0) for h in halves) for t in (0, 1))
+        with_clean, with_toxic = (sum((F.col(f"{c}{h}") for h in halves), F.lit(0)) for c in ("clean", "toxic"))
+        weight = F.log((with_toxic + 0.5) / (toxic + 1)) - F.log((with_clean + 0.5) / (clean + 1))
+        weights.append(F.when((with_toxic >= max(3, toxic // 100)) & (weight >= MIN_WEIGHT), weight))
+    found = rows.select("beginning", F.array(*weights).alias("weights")).filter(F.exists("weights", lambda w: w.isNotNull())).collect()
+    return [{r["beginning"]: r["weights"][i] for r in found if r["weights"][i] is not None} for i in range(3)]
 
 
 def automaton(lexicon: dict[str, float]) -> ahocorasick.Automaton | None:
@@ -101,7 +120,7 @@ def matched(found: ahocorasick.Automaton | None, text: str) -> tuple[float, floa
         at = end - length
         words[at] = -1.0 if weight is None or words.get(at, 0.0) < 0 else max(words.get(at, 0.0), weight)
     weights = [w for w in words.values() if w > 0]
-    return sum(weights), max(weights, default=0.0), max(1, text.count(" "))
+    return sum(weights), max(weights, default=0.0), text.count(" ")
 
 
 def _features(total: np.ndarray, most: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -125,16 +144,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = sample_per_class(labels.filter("toxic in (0, 1)").filter(~held_out()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")), "toxic", SAMPLE_TEXTS)
-    half = F.xxhash64(F.lit("half"), "doc_id") % 2 == 0
-    sample = docs.join(F.broadcast(chosen), "doc_id").persist()
-    # The scale is learned from texts that the lexicon they are matched with has not seen.
-    unseen = []
-    for learned, scored in ((half, ~half), (~half, half)):
-        found = automaton(learn_lexicon(sample.filter(learned)))
-        unseen += [(*matched(found, fold(r["text"])), r["toxic"]) for r in sample.filter(scored).toLocalIterator()]
-    lexicon = learn_lexicon(sample)
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).cast("int")
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([fold(t) for t in batch.column(0).to_pylist()], pa.string()), *batch.columns[1:]], ["folded", "toxic", "half"])
+
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic", half.alias("half")).mapInArrow(folded, "folded string, toxic int, half int").persist()
+    *halves, lexicon = learn_lexicons(sample)
+
+    def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The scale is learned from texts that the lexicon they are matched with has not seen.
+        others = [automaton(halves[1]), automaton(halves[0])]
+        for batch in batches:
+            rows = [(*matched(others[half], text), toxic) for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns))]
+            yield pa.record_batch([pa.array(c, pa.float64()) for c in (zip(*rows) if rows else [[]] * 4)], ["total", "most", "n", "toxic"])
+
+    scale = sample.mapInArrow(unseen, "total double, most double, n double, toxic double").collect()
     sample.unpersist()
-    total, most, n, toxic = (np.array(v, dtype=float) for v in (zip(*unseen) if unseen else [[]] * 4))
+    total, most, n, toxic = (np.array(v, dtype=float) for v in (zip(*scale) if scale else [[]] * 4))
     weights = logistic.fit(_features(total, most, n), toxic) if 0 < toxic.sum() < len(toxic) else None
     shared = spark.sparkContext.broadcast((lexicon, weights))
 
