@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -31,18 +32,23 @@ NBEST = 2
 REMEMBERED_PARTS = 300_000
 
 _PART = re.compile(r"▁?[^▁\n]+|▁|\n")
+# The same, cut between letters and other signs too.
+_WORD_PART = re.compile(r"▁?[^\W\d_¹²³]+|▁?(?:[^\w▁\n]|[\d_¹²³])+|▁|\n")
 
 
 @dataclass
 class Pieces:
     """A model's pieces.
 
-    tree: by letter the next branches, and score and ids of the piece that ends
-    there, if any. byte_ids: the ids of the 256 byte pieces, each with
+    found: finds all pieces in a part, each as (letters, score, ids). letters:
+    the pieces of one letter. part: matches the parts of a text that no piece
+    reaches out of. byte_ids: the ids of the 256 byte pieces, each with
     byte_score. raw: the bytes of every id.
     """
 
-    tree: dict[str, tuple[dict, float, tuple[int, ...]]]
+    found: ahocorasick.Automaton
+    letters: frozenset[str]
+    part: re.Pattern
     byte_ids: list[int]
     byte_score: float
     raw: list[bytes]
@@ -97,51 +103,52 @@ def load_pieces(model_file: str) -> Pieces:
         ranked = sorted(scores, key=lambda piece: (-scores[piece], ids[piece]))
         total = sum(1 / (rank + 1) for rank in range(len(ranked)))
         scores = {piece: -math.log((rank + 1) * total) for rank, piece in enumerate(ranked)}
-    tree: dict = {}
+    found = ahocorasick.Automaton()
     for piece, i in ids.items():
-        node = tree
-        for letter in piece[:-1]:
-            node = node.setdefault(letter, ({}, 0.0, ()))[0]
-        node[piece[-1]] = (node.get(piece[-1], ({},))[0], scores[piece], (i,))
-    return Pieces(tree, byte_ids, min(scores.values(), default=0.0), raw)
+        found.add_word(piece, (len(piece), scores[piece], (i,)))
+    found.make_automaton()
+    whole = all(len(_WORD_PART.findall(piece)) == 1 for piece in ids)
+    return Pieces(found, frozenset(piece for piece in ids if len(piece) == 1), _WORD_PART if whole else _PART, byte_ids, min(scores.values(), default=0.0), raw)
 
 
 def segmentations(part: str, pieces: Pieces, n: int) -> list[tuple[tuple[int, ...], float]]:
-    """The n best segmentations (ids, score) of a part, best first; ties by ids.
+    """The n best segmentations (ids, score) of a part, best first; ties in a fixed order.
 
     Characters that are no piece are spelt in bytes. SPACE stands for a space.
     """
     size = len(part)
-    # arcs[end]: (start, score, ids) of the pieces that end there.
-    arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+    matches = pieces.found.iter(part)
+    if not pieces.letters.issuperset(part):
+        spelt = [(at, [pieces.byte_ids[b] for b in letter.encode()]) for at, letter in enumerate(part) if letter not in pieces.letters]
+        matches = sorted([*matches, *((at, (1, pieces.byte_score * len(ids), tuple(ids))) for at, ids in spelt)])
+    # arcs[end]: (best score from the start to end by way of this piece, start, ids) of the pieces that end there.
+    arcs: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
     best = [0.0] + [-math.inf] * size
-    for start in range(size):
-        so_far, node, end = best[start], pieces.tree, start
-        for letter in part[start:]:
-            branch = node.get(letter)
-            if branch is None:
-                break
-            end += 1
-            node, score, ids = branch
-            if ids:
-                arcs[end].append((start, score, ids))
-                if so_far + score > best[end]:
-                    best[end] = so_far + score
-        if not arcs[start + 1] or arcs[start + 1][-1][0] != start:
-            ids = tuple([pieces.byte_ids[b] for b in part[start].encode()])
-            arcs[start + 1].append((start, pieces.byte_score * len(ids), ids))
-            best[start + 1] = max(best[start + 1], so_far + pieces.byte_score * len(ids))
-    out = []
-    # Entries: minus the best total any completion reaches, ids so far, position, score so far.
-    queue = [(-best[size], (), size, 0.0)]
-    while queue:
-        total, ids, end, score = heapq.heappop(queue)
-        if not end:
-            out.append((ids, -total))
-            if len(out) == n:
-                break
-        for start, gain, piece in arcs[end]:
-            heapq.heappush(queue, (-(best[start] + gain + score), piece + ids, start, score + gain))
+    for last, (length, score, ids) in matches:
+        end = last + 1
+        start = end - length
+        reached = best[start] + score
+        arcs[end].append((reached, start, ids))
+        if reached > best[end]:
+            best[end] = reached
+    out: list[tuple[tuple[int, ...], float]] = []
+    # Entries: minus the best total any completion reaches, a number that settles ties, position, pieces from there on.
+    queue = [(-best[size], 0, size, None)]
+    pushed = 0
+    while queue and len(out) < n:
+        total, _, end, path = heapq.heappop(queue)
+        while end:
+            # The best piece keeps the total, so it is followed at once; of the others no more than are still wanted can matter.
+            (most, start, ids), *others = sorted(arcs[end], reverse=True)[:n - len(out)]
+            for reached, other_start, other_ids in others:
+                pushed += 1
+                heapq.heappush(queue, (total + most - reached, pushed, other_start, (other_ids, path)))
+            end, path = start, (ids, path)
+        found: list[int] = []
+        while path:
+            found += path[0]
+            path = path[1]
+        out.append((tuple(found), -total))
     return out
 
 
@@ -157,11 +164,11 @@ def encode(text: str, searched: Searched) -> list[tuple[list[int], float]]:
     if SPACE in text:
         sign = tuple(pieces.byte_ids[b] for b in SPACE.encode())
         literal = (sign, len(sign) * pieces.byte_score, math.inf)
-        chunks = [_PART.findall(c.replace(" ", SPACE)) for c in (" " + text).split(SPACE)]
+        chunks = [pieces.part.findall(c.replace(" ", SPACE)) for c in (" " + text).split(SPACE)]
         parts = chunks[0] + [p for c in chunks[1:] for p in (None, *c)]
         entries = [literal if p is None else searched[p] for p in parts]
     else:
-        parts = _PART.findall((" " + text).replace(" ", SPACE))
+        parts = pieces.part.findall((" " + text).replace(" ", SPACE))
         entries = [searched[p] for p in parts]
     score = sum([e[1] for e in entries])
     # Only the n - 1 parts whose runner-up costs least can differ in the n best: others are dearer than each of these alone.
