@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 FOLDS = 3
 HELD_OUT_FOLD = 1
+# Hash buckets that a sample is drawn from in order.
+DRAW_BUCKETS = 4_096
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -15,6 +17,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most size rows of each label, drawn by a hash of doc_id, so reruns draw the same ones."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
-    return rows.withColumn("__rank", F.row_number().over(order)).filter(F.col("__rank") <= size).drop("__rank")
+    """At most size rows of each label, drawn by a hash of doc_id, so reruns draw the same ones.
+
+    The counts per label and hash bucket tell which buckets the sample ends in,
+    so only rows of these are ranked, each bucket by itself, however common a label is.
+    """
+    rows = rows.withColumn("__draw", F.xxhash64(F.lit("sample"), "doc_id")).withColumn("__bucket", F.pmod("__draw", F.lit(DRAW_BUCKETS)))
+    earlier = Window.partitionBy(label).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    drawn = (rows.groupBy(label, "__bucket").count().withColumn("__before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+             .filter(F.col("__before") < size).drop("count"))
+    rank = F.row_number().over(Window.partitionBy(label, "__bucket").orderBy("__draw", "doc_id"))
+    return rows.join(drawn, [label, "__bucket"]).withColumn("__rank", rank).filter(F.col("__rank") + F.col("__before") <= size).drop("__draw", "__bucket", "__before", "__rank")
