@@ -26,7 +26,7 @@ def monthly_rate_table(ws: Workspace) -> DataFrame:
         weekly = weekly_rates(ws.table(RATE_TABLE))
         require_valid_dates(weekly)
         return monthly_rates(weekly)
-    return ws.materialize("monthly_rates", build)
+    return ws.materialize("monthly_rates", build, (RATE_TABLE,))
 
 
 def ledger_missing_rates(ws: Workspace, spec: LedgerSpec) -> dict[str, float]:

@@ -76,10 +76,10 @@ def backfill_with_statistics(ws: Workspace, spec: LedgerSpec,
     if check["bad"]:
         raise DataValidationError(f"{spec.export_table}: {KEY} is null or blank in at least one row")
     name = _ledger_name(spec, prefix)
-    out = ws.output(name)
+    out = ws.output(name, tables=(spec.export_table,))
     out.publish(build_ledger(rows, spec))
     published = out.read()
-    ws.output(name + "_csv", fmt="csv").publish(published.select(*spec.fields))
+    ws.output(name + "_csv", fmt="csv", tables=(spec.export_table,)).publish(published.select(*spec.fields))
     rows_in, rows_out = check["rows_in"], published.count()
     stats = {"ledger": spec.name, "files_read": check["files"], "rows_in": rows_in,
              "rows_out": rows_out, "duplicates_removed": rows_in - rows_out,
@@ -95,7 +95,7 @@ def backfill_ledger(ws: Workspace, spec: LedgerSpec, prefix: str | None = None)
 def ledger(ws: Workspace, spec: LedgerSpec, prefix: str | None = None) -> DataFrame:
     """The newest published ledger for these inputs, backfilling it if there is none."""
     return ws.materialize(_ledger_name(spec, prefix),
-                          lambda: build_ledger(_checked_rows(ws, spec, prefix), spec))
+                          lambda: build_ledger(_checked_rows(ws, spec, prefix), spec), (spec.export_table,))
 
 
 # Queries over a folder of input tables.

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import pathlib
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,40 +11,30 @@ from realtyflow.session import store_root, use_utc
 from realtyflow.sources.store import VersionedTable, file_fingerprint
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Hash of this library's source, so outputs built by other code are never reused."""
-    h = hashlib.sha1()
-    root = pathlib.Path(__file__).resolve().parents[1]
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.relative_to(root).as_posix().encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:8]
+# Raised by hand when a stored output changes its meaning or columns, so older ones are not reused.
+LAYOUT = 2
 
-
-# The input tables the jobs read; only their files decide whether an output is reusable.
-INPUT_TABLES = ("listing_exports", "sold_exports", "feed_pages", "rate_observations")
+# The tables that an output is built from unless it names others.
+LEDGER_TABLES = ("listing_exports", "sold_exports", "rate_observations")
 
 
 class Workspace:
     """A folder of input tables (``<name>.parquet``) and the outputs built from them.
 
-    Outputs live under ``<store root>/<input and code fingerprint>/<output
-    name>``, so outputs built from other inputs, changed inputs or another
-    version of this library never mix. The input fingerprint lists only the
-    files of ``inputs`` (the tables the jobs read), so other tables sharing
-    the folder cost no listing; ``inputs=None`` fingerprints the whole
-    folder, as for a folder of CSV exports.
+    Each output lies under a hash of the files of the tables it is built from
+    and of nothing else: a landed feed page or a new weekly rate leaves ledgers
+    and stream checkpoints in place, changed exports start new ones.
+    ``inputs=None`` takes the whole folder, as for a folder of CSV exports.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 inputs: tuple[str, ...] | None = INPUT_TABLES):
+                 inputs: tuple[str, ...] | None = LEDGER_TABLES):
         use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.root = (root or store_root(spark)).rstrip("/")
         self.inputs = inputs
-        self._fingerprint: str | None = None
+        self._fingerprints: dict[tuple[str, ...], str] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
@@ -55,29 +42,29 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
-    @property
-    def fingerprint(self) -> str:
-        if self._fingerprint is None:
-            paths = ([self.source_dir] if self.inputs is None
-                     else [self.table_path(t) for t in self.inputs])
-            self._fingerprint = file_fingerprint(self.spark, paths) + "-" + code_fingerprint()
-        return self._fingerprint
+    def fingerprint(self, tables: tuple[str, ...] | None = None) -> str:
+        """Hash of the files of the given tables, by default of those the workspace was opened for."""
+        tables = tables or self.inputs
+        paths = tuple([self.source_dir] if self.inputs is None else [self.table_path(t) for t in tables])
+        if paths not in self._fingerprints:
+            self._fingerprints[paths] = f"{file_fingerprint(self.spark, paths)}-{LAYOUT}"
+        return self._fingerprints[paths]
 
-    def output(self, name: str, fmt: str = "parquet") -> VersionedTable:
+    def folder(self, name: str, tables: tuple[str, ...] | None = None) -> str:
         safe = re.sub(r"[^A-Za-z0-9_.=-]", "_", name)
-        return VersionedTable(self.spark, f"{self.root}/{self.fingerprint}/{safe}", fmt)
+        return f"{self.root}/{self.fingerprint(tables)}/{safe}"
 
-    def folder(self, name: str) -> str:
-        safe = re.sub(r"[^A-Za-z0-9_.=-]", "_", name)
-        return f"{self.root}/{self.fingerprint}/{safe}"
+    def output(self, name: str, fmt: str = "parquet", tables: tuple[str, ...] | None = None) -> VersionedTable:
+        """An output built from the given tables."""
+        return VersionedTable(self.spark, self.folder(name, tables), fmt)
 
-    def materialize(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def materialize(self, name: str, build: Callable[[], DataFrame], tables: tuple[str, ...] | None = None) -> DataFrame:
         """The newest published version of an output, building and publishing it if absent.
 
         Reading the written version cuts the lineage, so later steps that
         run several actions do not recompute the upstream plan.
         """
-        out = self.output(name)
+        out = self.output(name, tables=tables)
         df = out.read()
         if df is None:
             out.publish(build())

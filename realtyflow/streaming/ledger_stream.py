@@ -8,7 +8,10 @@ order, or read again, give the same ledger.
 
 Progress is checkpointed by Structured Streaming; every micro-batch is
 published as a ledger version named by its batch ID, so a micro-batch
-replayed after a failure finds its version and does nothing.
+replayed after a failure finds its version and does nothing. Pages landing as
+new files of the pages folder are merged into the existing ledger; files that
+have landed are not rewritten. A pages table that is one file starts anew when
+that file changes.
 """
 
 from __future__ import annotations
@@ -63,6 +66,11 @@ def page_stream(ws: Workspace, spec: LedgerSpec) -> DataFrame:
     return stream.filter(F.col("ledger") == spec.name)
 
 
+def stream_tables(ws: Workspace, spec: LedgerSpec) -> tuple[str, ...]:
+    """The tables whose change starts the stream and its ledger anew."""
+    return (spec.export_table,) if is_directory(ws.spark, ws.table_path(FEED_TABLE)) else (spec.export_table, FEED_TABLE)
+
+
 def _batch_records(pages: DataFrame, spec: LedgerSpec):
     """Records a micro-batch applies, and (records read, records taken) from the key check."""
     feed.validate_pages(pages)
@@ -100,8 +108,9 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
     a micro-batch whose log row exists was fully applied and is skipped.
     """
     name = name or f"stream_{spec.name}"
-    store = ws.output(name)
-    log = ws.output(f"{name}_log")
+    tables = stream_tables(ws, spec)
+    store = ws.output(name, tables=tables)
+    log = ws.output(f"{name}_log", tables=tables)
     if store.latest_version() is None:
         base = ledger(ws, spec).withColumn(
             ARRIVAL, arrival(F.lit(-1), F.lit(0), F.lit(0)))
@@ -131,7 +140,7 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
 
     stream = page_stream(ws, spec)
     query = (stream.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", ws.folder(f"{name}_checkpoint"))
+             .option("checkpointLocation", ws.folder(f"{name}_checkpoint", tables))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return store.read().drop(ARRIVAL)
@@ -141,7 +150,7 @@ def stream_log(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> Data
     """The log rows of every micro-batch of the stream, after running it to the end."""
     name = name or f"stream_{spec.name}"
     stream_ledger(ws, spec, name)
-    log = ws.output(f"{name}_log")
+    log = ws.output(f"{name}_log", tables=stream_tables(ws, spec))
     versions = log.versions()
     if not versions:
         empty = ws.spark.createDataFrame([], LOG_SCHEMA)

@@ -56,7 +56,7 @@ def test_backfill_without_rows_is_empty_with_header(spark, tables):
     ws = Workspace(spark, tables.dir)
     ledger = ledgers.backfill_ledger(ws, LISTINGS)
     assert ledger.count() == 0
-    csv = ws.output("ledger_listings_prefix=listings__csv", fmt="csv")
+    csv = ws.output("ledger_listings_prefix=listings__csv", fmt="csv", tables=("listing_exports",))
     header = spark.read.text(csv.version_path(csv.latest_version())).collect()
     assert header[0][0].split(",") == list(LISTING_FIELDS)
 
@@ -67,7 +67,7 @@ def test_blank_key_fails_before_writing(spark, tables):
     ws = Workspace(spark, tables.dir)
     with pytest.raises(DataValidationError, match="ListingKey"):
         ledgers.backfill_ledger(ws, LISTINGS)
-    assert ws.output("ledger_listings_prefix=listings_").latest_version() is None
+    assert ws.output("ledger_listings_prefix=listings_", tables=("listing_exports",)).latest_version() is None
 
 
 def test_failed_publish_keeps_previous_version(spark, tables):
@@ -75,7 +75,7 @@ def test_failed_publish_keeps_previous_version(spark, tables):
         {"export_file": "listings_202601.csv", "line_no": 2, "ListingKey": "old", "ListPrice": "100"}])
     ws = Workspace(spark, tables.dir)
     ledgers.backfill_ledger(ws, LISTINGS)
-    out = ws.output("ledger_listings_prefix=listings_")
+    out = ws.output("ledger_listings_prefix=listings_", tables=("listing_exports",))
     first = out.latest_version()
     # A write that fails while running: the division throws under ANSI mode.
     broken = spark.range(3).select((F.lit(1) / (F.col("id") - F.col("id"))).alias("x"))

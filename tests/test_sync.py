@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from realtyflow.operators.validate import DataValidationError
 from realtyflow.plans import sync
+from realtyflow.schema import LISTINGS
 from realtyflow.sources.feed import PageShapeError
+from realtyflow.sources.tables import Workspace
 from realtyflow.streaming import ledger_stream
 from tests.helpers import utc, wide_rows
 
@@ -155,6 +157,26 @@ def test_stream_takes_late_records_in_arrival_order_and_restarts(spark, tables):
     assert again == first
 
 
+def test_landed_page_is_merged_into_the_existing_ledgers(spark, tables):
+    # Made-up ledger and pages for the test.
+    _stream_input(tables)
+    tables.rates([("2026-03-05", "6.1")])
+    before = Workspace(spark, tables.dir)
+    ledger_stream.stream_ledger(before, LISTINGS)
+    sync.sync_ledger(before, LISTINGS)
+    known = sync.run_histories(before, LISTINGS)
+    new = (3, "listings", 2, 0, utc(2026, 6, 1), page([{"ListingKey": "d", "ListPrice": 40, "ListingContractDate": "2026-05-20"}]))
+    spark.createDataFrame([new], spark.read.parquet(f"{tables.dir}/feed_pages.parquet").schema).coalesce(1).write.mode("append").parquet(f"{tables.dir}/feed_pages.parquet")
+    after = Workspace(spark, tables.dir)
+    log = {r["micro_batch"]: r["records_read"] for r in ledger_stream.stream_log(after, LISTINGS).collect()}
+    assert log == {0: 5, 1: 1}
+    assert {r["ListingKey"] for r in ledger_stream.stream_ledger(after, LISTINGS).collect()} == {"a", "b", "c", "d"}
+    assert {r["ListingKey"] for r in sync.sync_ledger(after, LISTINGS).collect()} == {"a", "b", "d"}
+    ledger_tables = ("listing_exports",)
+    assert before.fingerprint(ledger_tables) == after.fingerprint(ledger_tables)
+    assert sync.run_histories(after, LISTINGS).items() > known.items()
+
+
 def test_merge_by_arrival_is_idempotent(spark):
     fields = ["ListingKey", "ListPrice"]
     arrival = ledger_stream.arrival
