@@ -134,4 +134,4 @@ def review_queue(audit: DataFrame) -> DataFrame:
                        .filter(F.col("rows") >= 2))
     coords = (null_safe_semi_join(flagged, repeated, pair)
               .select("Dataset", KEY, F.lit("repeated_invalid_coordinates").alias("reason")))
-    return price.unionByName(coords).dropDuplicates(["Dataset", KEY, "reason"])
+    return price.unionByName(coords)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,32 @@ def exact_quantiles(values: DataFrame, group: Sequence[str], value: str,
     return {k: (n, qs, extras[k]) for k, (n, qs) in found.items()}
 
 
+def exact_medians(values: DataFrame, group: Sequence[str], value: str, name: str,
+                  distinct_limit: int = DISTINCT_LIMIT, partitions: int | None = None) -> DataFrame:
+    """(group columns, name): the exact median of each group's non-null values, as a table.
+
+    For groups that grow with the data: they stay in Spark, except those with
+    more than ``distinct_limit`` distinct values. Each of these holds at least
+    that many rows, so they are few; their medians are selected by rank. Groups
+    without values are absent; a null in a group column is a group of its own.
+    """
+    group = list(group)
+    v = values.select(*group, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    wide = (v.groupBy(*group).agg(F.approx_count_distinct("__v").alias("__d"))
+            .filter(F.col("__d") > distinct_limit).select(*group).collect())
+    if not wide:
+        return v.groupBy(*group).agg(F.median("__v").alias(name))
+    types = dict(v.dtypes)
+    keys = F.broadcast(v.sparkSession.createDataFrame(
+        [tuple(r) for r in wide], ", ".join(f"`__w_{g}` {types[g]}" for g in group)))
+    is_wide = reduce(lambda a, b: a & b, [v[g].eqNullSafe(keys[f"__w_{g}"]) for g in group])
+    selected = exact_quantiles(v.join(keys, is_wide, "left_semi"), group, "__v", [0.5], 0, partitions)
+    medians = v.sparkSession.createDataFrame(
+        [(*k, qs[0]) for k, (_, qs, _) in selected.items()],
+        ", ".join([f"`{g}` {types[g]}" for g in group] + [f"`{name}` double"]))
+    return v.join(keys, is_wide, "left_anti").groupBy(*group).agg(F.median("__v").alias(name)).unionByName(medians)
+
+
 def _select_ranks(v: DataFrame, group, probs, sizes: dict, partitions: int | None) -> dict:
     spark = v.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -95,13 +122,15 @@ def _select_ranks(v: DataFrame, group, probs, sizes: dict, partitions: int | Non
                     b += 1
                 pid, first, _ = blocks[b]
                 wanted.append((*key, pid, first + rank - start, rank))
-        schema = ", ".join([f"`{g}` {dict(v.dtypes)[g]}" for g in group]
-                           + ["__pid int", "__idx long", "__rank long"])
+        schema = ", ".join([f"`__t_{g}` {dict(v.dtypes)[g]}" for g in group]
+                           + ["__t_pid int", "__t_idx long", "__rank long"])
         targets = spark.createDataFrame(wanted, schema)
         if len(wanted) <= BROADCAST_ROW_LIMIT:
             targets = F.broadcast(targets)
-        picked = ordered.join(targets, [*group, "__pid", "__idx"]).select(
-            *group, "__rank", "__v").collect()
+        # A null group column matches itself.
+        same = reduce(lambda a, b: a & b, [ordered[g].eqNullSafe(targets[f"__t_{g}"]) for g in group],
+                      (ordered["__pid"] == targets["__t_pid"]) & (ordered["__idx"] == targets["__t_idx"]))
+        picked = ordered.join(targets, same).select(*group, "__rank", "__v").collect()
     finally:
         ordered.unpersist()
     at = {(tuple(r[g] for g in group), r["__rank"]): r["__v"] for r in picked}
