@@ -60,6 +60,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert sorted((min(a, b), max(a, b), n) for a, b, n in found) == sorted((a, b, n) for (a, b), n in links.items() if a < b and sets[a] != sets[b])
 
 
+def test_a_long_template_does_not_compare_all_texts_that_use_it(spark):
+    """85 of 100 n-grams are the template's: too few for a link, but six of them are among the first 21."""
+    firsts = spark.createDataFrame([(gram, doc, 15 + gram, 100) for doc in range(50) for gram in range(6)], "gram long, doc_id long, pos int, n int")
+    assert ngram_join._tiles(firsts, 80)[1].count() == 0
+    copies = spark.createDataFrame([(gram, doc, 11 + gram, 100) for doc in range(50) for gram in range(6)], "gram long, doc_id long, pos int, n int")
+    assert ngram_join._tiles(copies, 80)[1].count() > 0
+
+
 @pytest.mark.parametrize("digits", [32, 1])
 def test_exact_duplicates_equal_brute_force(docs, digits):
     """With one digit most digests clash, so the comparison of texts decides."""
