@@ -82,12 +82,13 @@ def site_posteriors(evidence: DataFrame) -> DataFrame:
             .select("host", "path", "host_quality", "path_quality", (_log_odds("path_quality") - _log_odds("global_quality")).alias("site_log_odds")))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", row: str | None = None) -> DataFrame:
     """(doc_id, held_out, text_quality, host_quality, path_quality, quality, keep) for every row of docs.
 
     docs: (doc_id, text, host column, path column, ...); labels: (doc_id, quality
     0 or 1). quality is the probability, 0 to 1, that the document is good, from
-    its text and its site together; keep: at least 0.5.
+    its text and its site together; keep: at least 0.5. row: a column of whole
+    numbers to return as well, which tells rows apart that doc_id does not.
 
     A null text counts as empty. Null hosts form one site, null paths one path
     of their host. Without labels of both classes every text gets 0.5 and is
@@ -95,7 +96,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     gives an empty result; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path"), F.col(row or "doc_id").cast("long").alias("row"))
     weights = fit_text_classifier(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,13 +104,13 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
             quality = np.full(batch.num_rows, 0.5)
             if weights is not None and batch.num_rows:
                 quality = logistic.probability(weights[0] + np.array([text_features(t.as_py()) for t in batch.column(1)]) @ weights[1:])
-            yield pa.record_batch({"doc_id": batch.column(0), "host": batch.column(2), "path": batch.column(3), "text_quality": quality})
+            yield pa.record_batch({"doc_id": batch.column(0), "host": batch.column(2), "path": batch.column(3), "row": batch.column(4), "text_quality": quality})
 
-    evidence = docs.mapInArrow(run, "doc_id long, host string, path string, text_quality double").checkpoint()
+    evidence = docs.mapInArrow(run, "doc_id long, host string, path string, row long, text_quality double").checkpoint()
     sites = site_posteriors(evidence).withColumnsRenamed({"host": "__host", "path": "__path"})
     return (evidence.join(sites, F.col("host").eqNullSafe(F.col("__host")) & F.col("path").eqNullSafe(F.col("__path")))
             .withColumn("quality", 1 / (1 + F.exp(-(_log_odds("text_quality") + F.col("site_log_odds")))))
-            .select("doc_id", held_out().alias("held_out"), "text_quality", "host_quality", "path_quality", "quality", (F.col("quality") >= MIN_QUALITY).alias("keep")))
+            .select("doc_id", held_out().alias("held_out"), "text_quality", "host_quality", "path_quality", "quality", (F.col("quality") >= MIN_QUALITY).alias("keep"), *([F.col("row").alias(row)] if row else [])))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
