@@ -23,9 +23,10 @@ from realtyflow.llm.splits import held_out, sample_per_class
 # Labelled documents of each class that the lexicon and the scale of the scores are learned from.
 SAMPLE_TEXTS = 6_000
 TOXIC_SCORE = 0.7
-# Letters of a word beginning, and the least log odds of one that counts.
+# Letters of a word beginning, and the least log odds and toxic texts of one that counts, however large the sample is.
 BEGINNING_LETTERS = range(3, 11)
 MIN_WEIGHT = 2.0
+MIN_TOXIC_TEXTS = 3
 
 # Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = {
@@ -92,7 +93,7 @@ def learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
         clean, toxic = (sum(texts.get((h, t), 0) for h in halves) for t in (0, 1))
         with_clean, with_toxic = (sum((F.col(f"{c}{h}") for h in halves), F.lit(0)) for c in ("clean", "toxic"))
         weight = F.log((with_toxic + 0.5) / (toxic + 1)) - F.log((with_clean + 0.5) / (clean + 1))
-        weights.append(F.when((with_toxic >= max(3, toxic // 100)) & (weight >= MIN_WEIGHT), weight))
+        weights.append(F.when((with_toxic >= MIN_TOXIC_TEXTS) & (weight >= MIN_WEIGHT), weight))
     found = rows.select("beginning", F.array(*weights).alias("weights")).filter(F.exists("weights", lambda w: w.isNotNull())).collect()
     return [{r["beginning"]: r["weights"][i] for r in found if r["weights"][i] is not None} for i in range(3)]
 
