@@ -110,31 +110,43 @@ def plan_mix(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     sources = source_targets(sized).withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS))).checkpoint()
     placed = in_blocks(sized, sources).filter("size > 0")
-    order = Window.partitionBy("source_no").orderBy(_random(F.col("source_no"), F.col("block")), "block")
+    # Long documents are decided on first where the others can't fill the rest of the target without them.
+    order = Window.partitionBy("source_no").orderBy(F.desc(F.col("needed") & (F.col("long_words") > 0)), _random(F.col("source_no"), F.col("block")), "block")
     passes = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)) + 1e-9)
-    blocks = (placed.groupBy("source_no", "block").agg(F.sum("size").alias("words"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
+    last_pass = F.col("target") - passes * F.col("source_size")
+    long_words = F.sum(F.when(F.col("size") * 20 > last_pass, F.col("size")).otherwise(0))
+    blocks = (placed.groupBy("source_no", "block").agg(F.sum("size").alias("words"), long_words.alias("long_words"), F.first("target").alias("target"), F.first("source_size").alias("source_size"))
               .withColumn("passes", passes)
+              .withColumn("needed", F.col("source_size") - F.sum("long_words").over(Window.partitionBy("source_no")) < last_pass)
               .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size") - F.sum("words").over(order) + F.col("words"))
               .withColumn("whole", F.col("passes") + (F.col("rest") >= F.col("words")).cast("long"))
               .withColumn("gap", F.when((F.col("rest") >= 0.5) & (F.col("rest") < F.col("words")), F.col("rest")))
               .withColumn("draws", F.col("whole") + F.col("gap").isNotNull().cast("long"))
-              .withColumn("first", F.sum("draws").over(order) - F.col("draws")).checkpoint())
-
-    # The last block of a source fills what is left of its target with the documents that still fit: in random
-    # order, but the small ones last and by size, so that they close the gap.
-    small = F.col("size") * 20 < F.col("gap")
+              .withColumn("first", F.sum("draws").over(order) - F.col("draws")).withColumn("turn", F.row_number().over(order)).checkpoint())
+
+    # What is left of a source's target is filled with documents that still fit, from the block it ends in and those
+    # after it: in random order, but the small ones last and by size, so that they close the gap. Of documents of about
+    # the same size only the blocks are searched that hold enough to fill the gap alone.
+    ends = blocks.filter("gap is not null").select("source_no", "gap", "needed", (F.col("first") + F.col("whole")).alias("part_place"))
+    open_documents = (placed.select("source_no", "block", "key", "size").join(blocks.filter("rest < words").select("source_no", "block", "turn"), ["source_no", "block"])
+                      .join(F.broadcast(ends), "source_no").filter("size <= gap + 0.5").withColumn("scale", F.floor(F.log2("size") + 1e-9)))
+    earlier = Window.partitionBy("source_no", "scale").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    searched = (open_documents.groupBy("source_no", "scale", "turn", "gap").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+                .filter(F.col("before") * F.pow(F.lit(2.0), "scale") <= F.col("gap")).select("source_no", "scale", "turn"))
+    small = F.col("needed") | (F.col("size") * 20 < F.col("gap"))
     fits = F.aggregate(
-        F.array_sort(F.collect_list(F.struct(small.alias("small"), F.when(small, -F.col("size")).otherwise(0).alias("by_size"), "key", "size"))),
-        F.struct(F.first("gap").alias("left"), F.array().cast("array<bigint>").alias("keys")),
-        lambda s, d: F.when(d["size"] <= s["left"] + 0.5, F.struct((s["left"] - d["size"]).alias("left"), F.concat(s["keys"], F.array(d["key"])).alias("keys"))).otherwise(s),
+        F.array_sort(F.collect_list(F.struct(small.alias("small"), F.when(small, -F.col("size")).otherwise(0).alias("by_size"), "key", "size", "block"))),
+        F.struct(F.first("gap").alias("left"), F.array().cast("array<struct<block:bigint,key:bigint>>").alias("keys")),
+        lambda s, d: F.when(d["size"] <= s["left"] + 0.5, F.struct((s["left"] - d["size"]).alias("left"), F.concat(s["keys"], F.array(F.struct(d["block"].cast("long").alias("block"), d["key"].alias("key")))).alias("keys"))).otherwise(s),
         lambda s: s["keys"])
-    parts = (placed.join(blocks.filter("gap is not null").select("source_no", "block", "gap"), ["source_no", "block"])
-             .groupBy("source_no", "block").agg(fits.alias("part")))
+    parts = (open_documents.join(searched, ["source_no", "scale", "turn"]).groupBy("source_no").agg(fits.alias("fits"))
+             .select("source_no", F.explode("fits").alias("fit")).groupBy("source_no", "fit.block").agg(F.collect_list("fit.key").alias("part")))
     quotas = shard_quotas(blocks.groupBy("source_no").agg(F.sum("draws").alias("draws")))
     shard = lambda place: F.size(F.filter("ends", lambda end: end <= place))
     dealt = F.when(F.col("whole") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("whole") - 1, F.lit(0))), lambda i: shard(F.col("first") + i))).otherwise(F.array().cast("array<int>"))
-    return sources, (blocks.filter("draws > 0").join(quotas, "source_no").join(parts, ["source_no", "block"], "left")
-                     .select("source_no", "block", dealt.alias("shards"), F.when(F.col("gap").isNotNull(), shard(F.col("first") + F.col("whole"))).alias("part_shard"), "part"))
+    return sources, (blocks.join(quotas, "source_no").join(parts, ["source_no", "block"], "left").join(F.broadcast(ends.select("source_no", "part_place")), "source_no", "left")
+                     .filter("whole > 0 or part is not null")
+                     .select("source_no", "block", dealt.alias("shards"), F.when(F.col("part").isNotNull(), shard(F.col("part_place"))).alias("part_shard"), "part"))
 
 
 def in_blocks(sized: DataFrame, sources: DataFrame) -> DataFrame:

@@ -138,6 +138,14 @@ def test_mix_meets_targets_with_whole_documents(spark):
     assert source_mix.mix_documents(docs).count() == sum(len(r["shards"]) for r in got)
 
 
+def test_mix_fills_targets_beside_very_long_documents(spark):
+    """Each source has one document of two fifths of its words, which often does not fit where the target ends."""
+    sized = spark.createDataFrame([(s * 10_000 + i, f"s{s}", 50 if i else 40_000) for s in range(60) for i in range(1201)], "doc_id long, source string, size long")
+    taken = source_mix.in_shards(sized, *source_mix.plan_mix(sized)).groupBy("source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.first("target").alias("target"), F.max(F.size("shards")).alias("copies"))
+    for r in taken.collect():
+        assert abs(r["taken"] - r["target"]) <= 50 and r["copies"] <= 2
+
+
 def test_pieces_decode_to_the_text_and_come_best_first(spark, docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE)
     pieces = sentence_pieces.load_pieces(model)
