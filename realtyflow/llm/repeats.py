@@ -21,6 +21,8 @@ from realtyflow.llm import words
 
 # N-grams in at least this share of the documents count as frequent.
 FREQUENT_SHARE = 1 / 2000
+# Most n-grams called frequent; with very long texts, these are the most common ones.
+MAX_FREQUENT = 1 << 20
 
 Grams = Callable[[words.Words], tuple[np.ndarray, np.ndarray]]
 
@@ -59,7 +61,7 @@ def frequent_grams(docs: DataFrame, grams: Grams, lower: bool, share: float = FR
     total = docs.count()
     rows = (docs.select("text").mapInArrow(count, "gram long, texts long")
             .groupBy("gram").agg(F.sum("texts").alias("texts"))
-            .filter(F.col("texts") >= max(3, total * share)).toArrow())
+            .filter(F.col("texts") >= max(3, total * share)).orderBy(F.desc("texts"), "gram").limit(MAX_FREQUENT).toArrow())
     h = rows["gram"].to_numpy().view(np.uint64)
     order = np.argsort(h)
     return h[order], rows["texts"].to_numpy()[order]

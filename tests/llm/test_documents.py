@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from realtyflow.llm import (exact_dedup, fuse_filter, language_id, ngram_join, quality_classifier, quality_rules,
+from realtyflow.llm import (exact_dedup, fuse_filter, language_id, ngram_join, parity, quality_classifier, quality_rules,
                             secret_scan, sentence_pieces, source_mix, substring_dedup, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -196,3 +196,17 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert share(language_id.document_languages(spark, folder).join(docs.select("doc_id", "lang"), "doc_id"), "lang = lang_pred") > 0.98
     assert share(toxicity.toxic_documents(spark, folder).join(labels, "doc_id"), "toxic = predicted") > 0.97
     assert share(quality_classifier.document_quality(spark, folder).drop("quality").join(labels, "doc_id"), "(quality = 1) = keep") > 0.98
+
+
+def test_sketches_never_rule_out_similar_sets():
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[:n - k], draw.integers(0, 1 << 63, k, dtype=np.uint64)])) for n in (1, 5, 60, 64, 65, 500, 1030, 3000) for k in (0, 1, n // 10, n // 8, n // 3, n)]
+    size = np.array([len(s) for s in sets])
+    possible = parity.may_be_similar([parity.sketch(s) for s in sets], size, 80)
+    common = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    similar = 100 * common >= 80 * (size[:, None] + size - common)
+    np.fill_diagonal(similar, False)
+    unrelated = (common == 0) & (np.minimum(size[:, None], size) >= 60)
+    assert unrelated.any() and not (unrelated & possible).any()
+    assert similar.any() and not (similar & ~possible).any()
