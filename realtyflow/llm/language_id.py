@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realtyflow.llm.splits import held_out, sample_per_class
+from realtyflow.operators.joins import bounded_broadcast
 
-# Labelled texts per language that the dictionaries are cut from, the most characters
-# taken from one of them, and the size of a dictionary in bytes.
+# Labelled texts per language that the dictionaries are cut from, the places spread over each whole
+# text where a sample can be taken, its length, and the size of a dictionary in bytes.
 SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 1_000
+SAMPLE_PLACES = 8
+SAMPLE_CHARS = 125
 DICTIONARY_BYTES = 100_000
 # Texts are compressed in pieces, each of which sees the whole dictionary.
 PIECE_CHARS = 2_000
@@ -25,8 +27,8 @@ COMPRESSION_LEVEL = 6
 MIN_MARGIN = 0.02
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-_OTHER = re.compile(r"[\W\d_]+")
+# Letters and the marks that belong to them, such as the vowel signs of Hindi, make words.
+_OTHER = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def letters(text: str) -> str:
@@ -34,13 +36,24 @@ def letters(text: str) -> str:
     return _OTHER.sub(" ", text.lower()).strip()
 
 
+def evenly(texts: list[list[str]]) -> str:
+    """Samples of all texts, as many of each as fit into a dictionary, from places that change from text to text."""
+    wanted = min(SAMPLE_PLACES, max(1, DICTIONARY_BYTES // (len(texts) * SAMPLE_CHARS)))
+    step = SAMPLE_PLACES // wanted
+    return "\n".join(letters(samples[(i + k * step) % SAMPLE_PLACES]) for i, samples in enumerate(texts) for k in range(wanted))
+
+
 def learn(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary of lower-cased sample text per language of labelled rows (doc_id, text, lang)."""
-    rows = sample_per_class(labelled.filter("lang is not null and text is not null"), "lang", SAMPLE_TEXTS)
-    texts: dict[str, list[str]] = {}
-    for r in rows.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("lang", F.xxhash64("text")).toLocalIterator():
-        texts.setdefault(r["lang"], []).append(letters(r["text"]))
-    return {lang: "\n".join(t).encode()[-DICTIONARY_BYTES:] for lang, t in texts.items()}
+    labelled = labelled.filter("lang is not null and text is not null and doc_id is not null")
+    # The draw needs no texts; only those of the drawn rows are read.
+    drawn = sample_per_class(labelled.select("doc_id", "lang"), "lang", SAMPLE_TEXTS).select("doc_id", "lang").distinct()
+    spread = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) / (SAMPLE_PLACES - 1)
+    samples = F.array(*[F.substring("text", (spread * k).cast("int") + 1, F.lit(SAMPLE_CHARS)) for k in range(SAMPLE_PLACES)])
+    texts: dict[str, list[list[str]]] = {}
+    for r in labelled.join(bounded_broadcast(drawn), ["doc_id", "lang"]).select("lang", samples.alias("samples")).orderBy("lang", F.xxhash64("samples")).toLocalIterator():
+        texts.setdefault(r["lang"], []).append(r["samples"])
+    return {lang: evenly(t).encode()[-DICTIONARY_BYTES:] for lang, t in texts.items()}
 
 
 def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
@@ -57,7 +70,7 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
         for batch in batches:
             langs, scores, confident = [], [], []
             for text in batch.column(1).to_pylist():
-                if not names or text is None or not _LETTER.search(text):
+                if not names or text is None or not any(map(str.isalpha, text)):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     confident.append(False)

@@ -35,7 +35,8 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", 0, 24),
     Kind("bearer", r"(?i:bearer)\x20+([A-Za-z0-9._~+/=-]{20,})", 1, 20, always=False),
-    Kind("url", r"[a-z][a-z0-9+.-]*://[^\s:/@]+:([^\s:/@]+)@", 1, 6, always=False),
+    # Starts only where a scheme can, so that long runs of letters are not read again from each of them.
+    Kind("url", r"(?<![a-z0-9+.-])[a-z][a-z0-9+.-]{0,30}://[^\s:/@]+:([^\s:/@]+)@", 1, 6, always=False),
 )
 # A value with fewer different characters is a placeholder.
 MIN_DIFFERENT = 6

@@ -1,7 +1,7 @@
 """SentencePiece encoding by the best, or the N best, segmentations; and decoding.
 
-A text is cut where no piece can reach across: before spaces and around line
-breaks. Each part's lattice of pieces is searched once: a forward Viterbi pass
+A text is cut where no piece can reach across: between a word and the spaces
+after it, and around line breaks. Each part's lattice of pieces is searched once: a forward Viterbi pass
 gives every position the best score from the start, which is the exact
 remaining cost for an A* search from the end, so segmentations come out best
 first without exploring others.
@@ -31,9 +31,9 @@ NBEST = 2
 # Parts whose segmentations a Python worker remembers, at least; it keeps at most twice as many.
 REMEMBERED_PARTS = 300_000
 
-_PART = re.compile(r"▁?[^▁\n]+|▁|\n")
+_PART = re.compile(r"▁*[^▁\n]+|▁+|\n")
 # The same, cut between letters and other signs too.
-_WORD_PART = re.compile(r"▁?[^\W\d_¹²³]+|▁?(?:[^\w▁\n]|[\d_¹²³])+|▁|\n")
+_WORD_PART = re.compile(r"▁*[^\W\d_¹²³]+|▁*(?:[^\w▁\n]|[\d_¹²³])+|▁+|\n")
 
 
 @dataclass
@@ -56,7 +56,7 @@ class Pieces:
 
 
 class Searched(dict):
-    """Segmentations of parts: (ids, score, loss of the runner-up), searched when first asked for.
+    """Segmentations of parts: (ids, score, loss of the runner-up, whether the ids give the part back), searched when first asked for.
 
     Of two halves the older one is forgotten whenever the newer one is full, so
     parts that keep coming stay.
@@ -74,7 +74,7 @@ class Searched(dict):
         if entry is None:
             options = segmentations(part, self.pieces, self.n)
             (ids, score), loss = options[0], options[0][1] - options[1][1] if len(options) > 1 else math.inf
-            entry = (ids, score, loss)
+            entry = (ids, score, loss, b"".join([self.pieces.raw[i] for i in ids]) == part.replace(SPACE, " ").encode())
         self[part] = entry
         return entry
 
@@ -83,8 +83,9 @@ def load_pieces(model_file: str) -> Pieces:
     """Pieces of a SentencePiece model file.
 
     A model of merges stores each piece's rank, not its log probability; there
-    the probability is taken as inversely proportional to the rank. Pieces of
-    several spaces are left out. Bytes score as the rarest piece does.
+    the probability is taken as inversely proportional to the rank. So its best
+    segmentation here can differ from the one that merging gives, and a model
+    trained on these ids needs this encoder. Bytes score as the rarest piece does.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids, scores, byte_ids, raw = {}, {}, [0] * 256, []
@@ -97,7 +98,8 @@ def load_pieces(model_file: str) -> Pieces:
             raw.append(b"")
         else:
             raw.append(piece.replace(SPACE, " ").encode())
-            if SPACE not in piece[1:]:
+            # Spaces come first in a piece, as the cuts between parts ask for.
+            if SPACE not in piece.lstrip(SPACE):
                 ids[piece], scores[piece] = i, model.get_score(i)
     if all(score == round(score) for score in scores.values()):
         ranked = sorted(scores, key=lambda piece: (-scores[piece], ids[piece]))
@@ -158,28 +160,42 @@ def encode(text: str, searched: Searched) -> list[tuple[list[int], float]]:
     As usual for SentencePiece a space is put before the text. The sign that
     stands for spaces is itself spelt in bytes, so that decoding is exact.
     """
+    return encode_checked(text, searched)[0]
+
+
+def encode_checked(text: str, searched: Searched) -> tuple[list[tuple[list[int], float]], bool]:
+    """What ``encode`` returns, and whether decoding the best one gives the text back."""
     if not text:
-        return [([], 0.0)]
+        return [([], 0.0)], True
     pieces, n = searched.pieces, searched.n
     if SPACE in text:
         sign = tuple(pieces.byte_ids[b] for b in SPACE.encode())
-        literal = (sign, len(sign) * pieces.byte_score, math.inf)
+        literal = (sign, len(sign) * pieces.byte_score, math.inf, True)
         chunks = [pieces.part.findall(c.replace(" ", SPACE)) for c in (" " + text).split(SPACE)]
         parts = chunks[0] + [p for c in chunks[1:] for p in (None, *c)]
         entries = [literal if p is None else searched[p] for p in parts]
     else:
         parts = pieces.part.findall((" " + text).replace(" ", SPACE))
         entries = [searched[p] for p in parts]
-    score = sum([e[1] for e in entries])
+    found, scores, losses, exact = zip(*entries)
+    score = sum(scores)
     # Only the n - 1 parts whose runner-up costs least can differ in the n best: others are dearer than each of these alone.
-    swaps = heapq.nsmallest(n - 1, range(len(entries)), key=[e[2] for e in entries].__getitem__) if n > 1 else []
+    swaps = heapq.nsmallest(n - 1, range(len(entries)), key=losses.__getitem__) if n > 2 else [losses.index(min(losses))] if n > 1 else []
     choices: list[tuple[float, dict[int, tuple]]] = [(0.0, {})]
     for at in swaps:
         others = segmentations(parts[at], pieces, n)[1:] if parts[at] else []
-        more = [(loss + entries[at][1] - s, {**chosen, at: ids}) for loss, chosen in choices for ids, s in others]
+        more = [(loss + scores[at] - s, {**chosen, at: ids}) for loss, chosen in choices for ids, s in others]
         choices = heapq.nsmallest(n, choices + more, key=lambda c: c[0])
-    return [(list(chain.from_iterable([chosen.get(i, e[0]) for i, e in enumerate(entries)] if chosen else [e[0] for e in entries])), score - loss)
-            for loss, chosen in choices]
+    best = list(chain.from_iterable(found))
+    results = []
+    for loss, chosen in choices:
+        ids, shift = (best.copy(), 0) if chosen else (best, 0)
+        for at in sorted(chosen):
+            start = sum(map(len, found[:at])) + shift
+            ids[start:start + len(found[at])] = chosen[at]
+            shift += len(chosen[at]) - len(found[at])
+        results.append((ids, score - loss))
+    return results, all(exact)
 
 
 def decode(ids: list[int], pieces: Pieces) -> str:
@@ -187,12 +203,18 @@ def decode(ids: list[int], pieces: Pieces) -> str:
     return b"".join([pieces.raw[i] for i in ids])[1:].decode("utf-8", "replace")
 
 
+def _id_lists(lists: list[list[int] | None]) -> pa.ListArray:
+    at = np.cumsum([0, *(len(ids or ()) for ids in lists)])
+    offsets = pa.array(at, pa.int32(), mask=np.array([*(ids is None for ids in lists), False]))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.fromiter(chain.from_iterable(filter(None, lists)), np.int32, int(at[-1]))))
+
+
 def encode_documents(docs: DataFrame, model_file: str, n: int = NBEST) -> DataFrame:
-    """(doc_id, ids, score, runner_up_loss, n_pieces, exact) for every row of docs (doc_id, text, ...).
+    """(doc_id, ids, score, others, n_pieces, exact) for every row of docs (doc_id, text, ...).
 
-    ids: the best segmentation of the whole text. runner_up_loss: by how much
-    the second best scores less; null where there is none or n is 1. exact:
-    whether decoding the ids gives the text back.
+    ids: the best segmentation of the whole text. others: the next n - 1 as
+    (ids, score), best first, fewer where a text has fewer. exact: whether
+    decoding the ids gives the text back.
 
     A null text has null ids, an empty one none. Repeated rows each get a row;
     an empty table gives an empty result; other columns are ignored. Only the
@@ -206,19 +228,16 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = NBEST) -> DataFr
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids, scores, losses, exact = [], [], [], []
-                for text in part.column(1).to_pylist():
-                    found = encode(text, searched) if text is not None else [(None, None)]
-                    ids.append(None if text is None else np.array(found[0][0], dtype=np.int32))
-                    scores.append(found[0][1])
-                    losses.append(found[0][1] - found[1][1] if len(found) > 1 else None)
-                    exact.append(None if text is None else decode(found[0][0], pieces) == text)
-                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32())), "score": pa.array(scores, pa.float64()),
-                                       "runner_up_loss": pa.array(losses, pa.float64()), "exact": pa.array(exact, pa.bool_())})
+                found = [([(None, None)], None) if text is None else encode_checked(text, searched) for text in part.column(1).to_pylist()]
+                more = [other for options, _ in found for other in options[1:]]
+                others = pa.StructArray.from_arrays([_id_lists([ids for ids, _ in more]), pa.array([score for _, score in more], pa.float64())], ["ids", "score"])
+                ends = pa.array(np.cumsum([0, *(len(options) - 1 for options, _ in found)]), pa.int32())
+                yield pa.record_batch({"doc_id": part.column(0), "ids": _id_lists([options[0][0] for options, _ in found]), "score": pa.array([options[0][1] for options, _ in found], pa.float64()),
+                                       "others": pa.ListArray.from_arrays(ends, others), "exact": pa.array([exact for _, exact in found], pa.bool_())})
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, ids array<int>, score double, runner_up_loss double, exact boolean")
-            .select("doc_id", "ids", "score", "runner_up_loss", F.when(F.col("ids").isNotNull(), F.size("ids")).cast("long").alias("n_pieces"), "exact"))
+            .mapInArrow(run, "doc_id long, ids array<int>, score double, others array<struct<ids:array<int>,score:double>>, exact boolean")
+            .select("doc_id", "ids", "score", "others", F.when(F.col("ids").isNotNull(), F.size("ids")).cast("long").alias("n_pieces"), "exact"))
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:

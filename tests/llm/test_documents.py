@@ -156,11 +156,22 @@ def test_pieces_decode_to_the_text_and_come_best_first(spark, docs):
         starts = [pieces.found.get(part[:k], None) for k in range(1, len(part) + 1)]
         return [piece[1] + rest for piece in starts if piece for rest in all_scores(part[piece[0]:])]
 
-    for part in ("▁hello", "▁Then,", "abcab"):
+    for part in ("▁hello", "▁Then,", "abcab", "▁▁▁▁▁x"):
         assert np.allclose([s for _, s in sentence_pieces.segmentations(part, pieces, 7)], sorted(all_scores(part), reverse=True)[:7])
     for text in ("", " ", " a  b\n\n", "▁x▁ y", "日本 \x00 ﷽"):
         assert all(sentence_pieces.decode(ids, pieces) == text for ids, _ in sentence_pieces.encode(text, sentence_pieces.Searched(pieces, 4)))
-    encoded = sentence_pieces.encode_documents(docs, model)
+    # The n best of whole texts, over all ways to cut them; indented code keeps its pieces for runs of spaces.
+    for text in ("to be", "a\n    b", "x  y"):
+        every = sorted(all_scores("▁" + text.replace(" ", "▁")) if "\n" not in text else [a + b + pieces.byte_score for a in all_scores("▁a") for b in all_scores("▁▁▁▁b")], reverse=True)
+        got = sentence_pieces.encode(text, sentence_pieces.Searched(pieces, 6))
+        assert np.allclose([score for _, score in got], every[:6]) and len({tuple(ids) for ids, _ in got}) == len(got)
+        assert all(sentence_pieces.decode(ids, pieces) == text for ids, _ in got)
+    indent = sentence_pieces.encode("if x:\n        y", sentence_pieces.Searched(pieces, 1))[0][0]
+    assert any(pieces.raw[i].strip(b" ") == b"" and len(pieces.raw[i]) > 4 for i in indent)
+    encoded = sentence_pieces.encode_documents(docs, model, 3)
+    for r in encoded.filter("n_pieces > 20").collect():
+        assert r["score"] >= r["others"][0]["score"] >= r["others"][1]["score"]
+        assert all(sentence_pieces.decode(o["ids"], pieces) == texts(docs)[r["doc_id"]] for o in r["others"])
     assert all(r["exact"] or r["ids"] is None for r in encoded.collect())
     assert {r["doc_id"]: r["text"] or "" for r in sentence_pieces.decode_documents(encoded, model).collect()} == texts(docs)
 
@@ -210,3 +221,26 @@ def test_sketches_never_rule_out_similar_sets():
     unrelated = (common == 0) & (np.minimum(size[:, None], size) >= 60)
     assert unrelated.any() and not (unrelated & possible).any()
     assert similar.any() and not (similar & ~possible).any()
+
+
+def test_languages_of_odd_texts(spark):
+    hindi, english = "यह एक छोटी सी कहानी है और इसमें कुछ लोग रहते हैं ", "this is a small story and some people live in it "
+    assert language_id.letters("किताब, 12² x") == "किताब x"
+    rows = [(i, (hindi if i % 2 else english) * 5, "hi" if i % 2 else "en") for i in range(40)] + [(50, "² ½ 12", "en"), (51, None, None), (52, "", None), (53, english, None), (53, english, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language_id.identify_languages(docs).collect()
+    assert len(got) == len(rows) and all(r["lang_pred"] == ("hi" if r["doc_id"] % 2 else "en") for r in got if r["doc_id"] < 40)
+    assert [r["lang_pred"] for r in got if r["doc_id"] >= 50] == ["und", "und", "und", "en", "en"]
+
+
+def test_dictionaries_take_the_same_share_of_every_text_and_from_all_over_it():
+    texts = [[f"t{chr(97 + i % 26)}{chr(97 + i // 26)}p{chr(97 + k)} " * 20 for k in range(language_id.SAMPLE_PLACES)] for i in range(400)]
+    samples = language_id.evenly(texts).split("\n")
+    assert len({s[:3] for s in samples}) == 400 and {s.split()[0][-1] for s in samples} == set("abcdefgh")
+
+
+def test_secrets_of_a_very_long_run_of_letters(spark):
+    # Made-up password for the test.
+    text = "a" * 1_000_000 + " db://user:Zq81kfPw3x@host"
+    got = secret_scan.scan_secrets(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).first()
+    assert got["spans"] == f"hex:0:1000000,url:1000001:{len(text) - 4}"
