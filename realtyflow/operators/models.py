@@ -26,10 +26,10 @@ OLS_TERMS = ("LivingArea", "BedroomsTotal", "OriginalListPrice", RATE,
 CLUSTER_FEATURES = ("ClosePrice", "LivingArea", "DaysOnMarket")
 
 # Market segment names, from cheapest to dearest cluster.
-ENTRY_LEVEL = "刚需型"
-LUXURY = "豪宅型"
-SLOW_MOVING = "冷门/滞销型"
-INVESTMENT = "投资/改善型"
+ENTRY_LEVEL = "entry-level"
+LUXURY = "luxury"
+SLOW_MOVING = "slow-moving"
+INVESTMENT = "investment"
 
 
 class SampleTooSmall(ValueError):
@@ -265,4 +265,4 @@ def label_segments(profile: DataFrame) -> DataFrame:
               .when(F.col("__s") == 1, SLOW_MOVING)
               .otherwise(INVESTMENT))
     return ranked.select("Cluster", "Records", "MeanClosePrice", "MeanLivingArea",
-                         "MeanDaysOnMarket", label.alias("MarketSegment"))
+                         "MeanDaysOnMarket", label.alias("MarketSegment")).orderBy("MeanClosePrice", "Cluster")

@@ -125,11 +125,11 @@ def column_missing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sparse_column_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns each curation drops as sparse, with their missing rates."""
+    """Columns each curation drops as sparse, highest missing rate first, then by name."""
     rates = column_missing_rates(spark, source_dir)
     from realtyflow.schema import REQUIRED_FIELDS, SPARSE_THRESHOLD
     return rates.filter((F.col("missing_rate") > F.lit(SPARSE_THRESHOLD))
-                        & ~F.col("column_name").isin(*REQUIRED_FIELDS))
+                        & ~F.col("column_name").isin(*REQUIRED_FIELDS)).orderBy("ledger", F.desc("missing_rate"), "column_name")
 
 
 def rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -135,6 +135,20 @@ def test_feed_records_and_chain_audit(spark, tables):
     assert want == audit
 
 
+@pytest.mark.parametrize("link, lacks, text", [
+    ("null", True, False), ("false", True, False), ("0", True, False), ("0.0", True, False), ('""', True, True),
+    ("[]", True, False), ("{}", True, False), ('"0"', False, True), ("true", False, False), ("7", False, False), ("[0]", False, False)])
+def test_empty_next_links_end_a_chain(spark, tables, link, lacks, text):
+    tables.pages([(1, "sold", 0, 0, utc(2026, 4, 1), page([], link="n1")),
+                  (2, "sold", 0, 1, utc(2026, 4, 1), '{"value": [], "@odata.nextLink": ' + link + "}")])
+    got = sync.page_chain_audit(spark, tables.dir).first()
+    assert (got["chain_ok"], got["non_text_links"]) == (lacks, int(not lacks and not text))
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_pages AS SELECT * FROM read_parquet('{tables.dir}/feed_pages.parquet')")
+    assert con.execute(sync.PAGE_CHAIN_AUDIT_SQL).fetchall() == [tuple(got)]
+
+
 def _stream_input(tables):
     _ledger(tables, [{"ListingKey": "a", "ListPrice": "1", "ListingContractDate": "2026-03-01"},
                      {"ListingKey": "b", "ListPrice": "2", "ListingContractDate": "2026-03-01"}])
