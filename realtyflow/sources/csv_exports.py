@@ -113,3 +113,33 @@ def read_rate_series_csv(spark: SparkSession, path: str) -> DataFrame:
     """A landed weekly rate series CSV (observation_date, MORTGAGE30US) as text."""
     return (spark.read.option("header", True).option("escape", '"')
             .schema("observation_date string, MORTGAGE30US string").csv(path))
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every value of a CSV file, or of a folder of them, as the text it is; only empty text is null.
+
+    Columns go by the names in each file's header, in any order; a byte-order
+    mark is not part of a name. Line breaks in a value stay as they are, but in
+    a file whose own lines end in CR LF they become LF. A missing path and a
+    path without a header fail.
+    """
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    files = [path] if fs.getFileStatus(p).isFile() else [f for _, f, _ in list_files(spark, path, "")]
+    groups: dict[tuple, list[str]] = {}
+    for name in files:
+        header = read_header(spark, name)
+        if header:
+            first = spark.read.option("lineSep", "\n").text(name).first()[0]
+            groups.setdefault((tuple(header), first.endswith("\r")), []).append(name)
+    if not groups:
+        raise ValueError(f"no CSV file with a header: {path}")
+    parts = []
+    for (header, crlf), names in groups.items():
+        reader = spark.read.schema(_text_schema(header)).option("header", True).option("multiLine", True).option("escape", '"')
+        parts.append((reader if crlf else reader.option("lineSep", "\n")).csv(names))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
