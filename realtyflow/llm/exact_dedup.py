@@ -19,6 +19,8 @@ from realtyflow.session import shared_dir
 
 # Digests per bucket of the archive, on average.
 BUCKET_DIGESTS = 50_000
+# The most groups whose rows are joined without a shuffle.
+LARGE_GROUPS = 10_000
 # Hexadecimal digits of the SHA-256 that serve as digest; equal digests are checked against the texts.
 DIGEST_DIGITS = 32
 
@@ -54,6 +56,17 @@ def screen(incoming: DataFrame, filters: DataFrame) -> DataFrame:
             .applyInArrow(known, incoming.schema))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: F.Column, how: str, total: int) -> DataFrame:
+    """rows joined with the groups (copies, ...) they are in, however large some groups are.
+
+    Groups with at least a 10,000th of all rows, of which there are at most
+    10,000, are broadcast, so that their rows are not gathered in one task.
+    """
+    least = max(2, total // LARGE_GROUPS + 1)
+    large, others = F.broadcast(groups.filter(F.col("copies") >= least)), groups.filter(F.col("copies") < least)
+    return rows.join(large, on).unionByName(rows.join(large, on, "left_anti").join(others, on, how))
+
+
 def deduplicate(archive: DataFrame, batch: DataFrame, digest_digits: int = DIGEST_DIGITS) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of archive and batch (doc_id, text, ...).
 
@@ -74,7 +87,8 @@ def deduplicate(archive: DataFrame, batch: DataFrame, digest_digits: int = DIGES
     digests = (sides.select("doc_id", "archived", F.sha2(normalized(F.col("text")), 256).alias("text_sha256"))
                .withColumn("digest", F.substring("text_sha256", 1, digest_digits)).checkpoint())
 
-    buckets = max(1, digests.filter("archived").count() // BUCKET_DIGESTS)
+    total = digests.count()
+    buckets = max(1, total // BUCKET_DIGESTS)
     grouped = (digests.groupBy("archived", "digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
                .withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")))
     old = grouped.filter("archived").drop("archived")
@@ -83,19 +97,21 @@ def deduplicate(archive: DataFrame, batch: DataFrame, digest_digits: int = DIGES
              .join(old.select("digest", F.col("first_id").alias("old_id"), F.col("copies").alias("old_copies")), "digest")
              .select("digest", F.least("first_id", "old_id").alias("first_id"), (F.col("copies") + F.col("old_copies")).alias("copies")))
     alone = old.unionByName(new).select("digest", "first_id", "copies").join(found, "digest", "left_anti")
-    groups = found.unionByName(alone).filter("copies > 1").checkpoint()
+    groups = found.unionByName(alone).filter("copies > 1").withColumnRenamed("digest", "group_digest").checkpoint()
+    same_digest = F.col("digest") == F.col("group_digest")
 
     # Equal digests are equal texts if the least and the greatest text of the group are the same.
-    grouped_ids = digests.join(groups, "digest").select("doc_id", "digest").distinct().checkpoint()
+    grouped_ids = join_groups(digests, groups, same_digest, "inner", total).select("doc_id", "digest").distinct().checkpoint()
     texts = (likely_members(sides.select("doc_id", "text"), grouped_ids).join(grouped_ids, "doc_id")
              .select("doc_id", "digest", normalized(F.col("text")).alias("text")))
     clashing = texts.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high")).filter("low <> high").select("digest").checkpoint()
     # Texts whose digests clash are grouped by their full hash instead.
     clash = digests.join(clashing, "digest").groupBy("digest", "text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    groups = (groups.join(clashing, "digest", "left_anti").select("digest", F.lit(None).cast("string").alias("sha"), "first_id", "copies")
+    groups = (groups.withColumnRenamed("group_digest", "digest").join(clashing, "digest", "left_anti").select("digest", F.lit(None).cast("string").alias("sha"), "first_id", "copies")
               .unionByName(clash.select("digest", F.col("text_sha256").alias("sha"), "first_id", "copies")))
     groups = groups.withColumnRenamed("digest", "group_digest")
-    return (digests.join(groups, (F.col("digest") == F.col("group_digest")) & (F.col("sha").isNull() | (F.col("sha") == F.col("text_sha256"))), "left")
+    same_text = same_digest & (F.col("sha").isNull() | (F.col("sha") == F.col("text_sha256")))
+    return (join_groups(digests, groups, same_text, "left", total)
             .select("doc_id", F.coalesce("first_id", "doc_id").alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
                     F.col("doc_id").eqNullSafe(F.coalesce("first_id", "doc_id")).alias("kept"), "text_sha256"))
 

@@ -10,6 +10,8 @@ in their source's random order, and shuffled within each shard.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,12 @@ WEIGHTS = (3, 1, 2)
 # Words of the mix per word of the input, and the most passes over one source.
 TOTAL_SHARE = 1.5
 MAX_PASSES = 2
+# Words of a block, unless a source then has more blocks than one task can put in order.
 BLOCK_WORDS = 20_000
-# The output has 2 to this power shards.
+MOST_BLOCKS = 1_000_000
+# The output has 2 to this power shards at least, and so many that none is expected to hold more than these words.
 SHARD_LEVELS = 3
+SHARD_WORDS = 1_000_000_000
 SEED = 7
 
 
@@ -108,7 +113,9 @@ def plan_mix(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
     Blocks: (source_no, block, shards, part_shard, part): the shards that get the
     whole block, and the one that gets only the documents listed in part.
     """
-    sources = source_targets(sized).withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS))).checkpoint()
+    sources = source_targets(sized).withColumn("blocks", F.greatest(F.lit(1), F.least(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(MOST_BLOCKS)))).checkpoint()
+    taken = sources.agg(F.sum("target")).first()[0] or 0
+    levels = max(SHARD_LEVELS, math.ceil(math.log2(max(taken / SHARD_WORDS, 1))))
     placed = in_blocks(sized, sources).filter("size > 0")
     # Long documents are decided on first where the others can't fill the rest of the target without them.
     order = Window.partitionBy("source_no").orderBy(F.desc(F.col("needed") & (F.col("long_words") > 0)), _random(F.col("source_no"), F.col("block")), "block")
@@ -141,7 +148,7 @@ def plan_mix(sized: DataFrame) -> tuple[DataFrame, DataFrame]:
         lambda s: s["keys"])
     parts = (open_documents.join(searched, ["source_no", "scale", "turn"]).groupBy("source_no").agg(fits.alias("fits"))
              .select("source_no", F.explode("fits").alias("fit")).groupBy("source_no", "fit.block").agg(F.collect_list("fit.key").alias("part")))
-    quotas = shard_quotas(blocks.groupBy("source_no").agg(F.sum("draws").alias("draws")))
+    quotas = shard_quotas(blocks.groupBy("source_no").agg(F.sum("draws").alias("draws")), levels)
     shard = lambda place: F.size(F.filter("ends", lambda end: end <= place))
     dealt = F.when(F.col("whole") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("whole") - 1, F.lit(0))), lambda i: shard(F.col("first") + i))).otherwise(F.array().cast("array<int>"))
     return sources, (blocks.join(quotas, "source_no").join(parts, ["source_no", "block"], "left").join(F.broadcast(ends.select("source_no", "part_place")), "source_no", "left")
@@ -180,10 +187,14 @@ def mix_shares(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: docs' columns and shard, one row per copy, each shard in a partition of its own order.
+    """The mix itself: docs' columns and mix_shard, one row per copy, each shard in a partition of its own order.
 
-    Defined for odd rows as ``mix_shares`` is; columns of any name pass through.
+    Defined for odd rows as ``mix_shares`` is. Columns of any name pass through;
+    if mix_shard is among them, the shard's name ends in underscores.
     """
+    shard_name = "mix_shard"
+    while shard_name in map(str.lower, docs.columns):
+        shard_name += "_"
     shared_dir(docs.sparkSession)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     sized = docs.select(row, "doc_id", F.col("source").cast("string").alias("source"), text_words(F.col("text").cast("string")).alias("size"))
@@ -191,7 +202,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     copies = in_shards(sized, *plan_mix(small)).select("row", "key", F.posexplode("shards").alias("copy", "shard"))
     # Shards are cut further by key, so that none has to fit one task.
     return (copies.withColumn("place", _random(F.col("key"), F.col("copy"))).repartition("shard", F.floor(F.col("place") * 64))
-            .sortWithinPartitions("shard", "place").select("row.*", F.col("shard").alias("mix_shard")))
+            .sortWithinPartitions("shard", "place").select("row.*", F.col("shard").alias(shard_name)))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

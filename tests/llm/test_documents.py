@@ -244,3 +244,13 @@ def test_secrets_of_a_very_long_run_of_letters(spark):
     text = "a" * 1_000_000 + " db://user:Zq81kfPw3x@host"
     got = secret_scan.scan_secrets(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).first()
     assert got["spans"] == f"hex:0:1000000,url:1000001:{len(text) - 4}"
+
+
+def test_a_small_archive_and_one_text_in_a_third_of_all_rows(spark):
+    texts = ["same  text" if i % 3 == 0 else f"text {i // 2}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = defaultdict(list)
+    for i, t in enumerate(texts):
+        groups[t].append(i)
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.deduplicate(docs.filter("doc_id < 5"), docs.filter("doc_id >= 5")).collect()}
+    assert got == {i: (min(g), len(g)) for g in groups.values() for i in g}
