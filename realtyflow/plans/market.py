@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realtyflow.functions.text import strip_text
-from realtyflow.operators import cities, comparables, models, price_index, supply
+from realtyflow.operators import affordability, cities, comparables, models, price_index, supply
 from realtyflow.plans.curation import curated_ledger
 from realtyflow.plans.ledgers import ledger
 from realtyflow.plans.publish import wide
@@ -111,6 +111,12 @@ def adjusted_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_index.adjusted_price_index(cities.with_city_name(curated_ledger(ws, SOLD), city_names(ws)))
 
 
+def mortgage_payment_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payment for a typical home overall, per county and per city, with its change over a year."""
+    ws = Workspace(spark, source_dir)
+    return affordability.mortgage_payments(cities.with_city_name(curated_ledger(ws, SOLD), city_names(ws)))
+
+
 def segment_all_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The market segment of every complete sale."""
     return segment_sales(Workspace(spark, source_dir))[0]
