@@ -77,7 +77,8 @@ def backfill_with_statistics(ws: Workspace, spec: LedgerSpec,
         raise DataValidationError(f"{spec.export_table}: {KEY} is null or blank in at least one row")
     name = _ledger_name(spec, prefix)
     out = ws.output(name, tables=(spec.export_table,))
-    out.publish(build_ledger(rows, spec))
+    version = out.publish(build_ledger(rows, spec))
+    ws.remember(f"ledger_{spec.name}", out.version_path(version))
     published = out.read()
     ws.output(name + "_csv", fmt="csv", tables=(spec.export_table,)).publish(published.select(*spec.fields))
     rows_in, rows_out = check["rows_in"], published.count()
@@ -87,6 +88,11 @@ def backfill_with_statistics(ws: Workspace, spec: LedgerSpec,
     return published, stats
 
 
+def last_ledger(ws: Workspace, spec: LedgerSpec) -> DataFrame | None:
+    """The ledger of the last backfill that succeeded, even if the exports have changed since."""
+    return ws.last_good(f"ledger_{spec.name}")
+
+
 def backfill_ledger(ws: Workspace, spec: LedgerSpec, prefix: str | None = None) -> DataFrame:
     """Rebuild and publish the ledger as a new version; return the published version."""
     return backfill_with_statistics(ws, spec, prefix)[0]
@@ -223,7 +229,8 @@ def backfill_from_csv(spark: SparkSession, csv_dir: str, spec: LedgerSpec,
         raise DataValidationError(f"{csv_dir}: {KEY} is null or blank in at least one row")
     name = _ledger_name(spec, prefix)
     out = ws.output(name)
-    out.publish(build_ledger(rows, spec))
+    version = out.publish(build_ledger(rows, spec))
+    ws.remember(f"ledger_{spec.name}", out.version_path(version))
     published = out.read()
     ws.output(name + "_csv", fmt="csv").publish(published.select(*spec.fields))
     stats = backfill_statistics(rows, spec).withColumn(

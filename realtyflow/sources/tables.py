@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable
 
@@ -58,6 +59,19 @@ class Workspace:
         """An output built from the given tables."""
         return VersionedTable(self.spark, self.folder(name, tables), fmt)
 
+    def _latest(self, name: str) -> VersionedTable:
+        source = hashlib.sha1(self.source_dir.encode()).hexdigest()[:16]
+        return VersionedTable(self.spark, f"{self.root}/latest/{source}/{name}")
+
+    def remember(self, name: str, path: str) -> None:
+        """Note a published version as the last good one of that name, whatever files it was built from."""
+        self._latest(name).publish(self.spark.createDataFrame([(path,)], "path string").coalesce(1))
+
+    def last_good(self, name: str) -> DataFrame | None:
+        """The version noted last, which stays readable after the inputs change or a later run fails."""
+        noted = self._latest(name).read()
+        return None if noted is None else self.spark.read.parquet(noted.first()["path"])
+
     def materialize(self, name: str, build: Callable[[], DataFrame], tables: tuple[str, ...] | None = None) -> DataFrame:
         """The newest published version of an output, building and publishing it if absent.
 
