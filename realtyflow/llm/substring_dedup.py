@@ -1,10 +1,9 @@
-"""Removal of passages that an earlier document already has, by a compacted De Bruijn graph.
+"""Removal of passages that an earlier document already has.
 
-Every window of k words is an edge from its first k-1 words to its last k-1.
-Edges that occur in several documents are found per fragment of their hash
-range. Consecutive repeated edges that run alongside the same earlier document
-form a path without branches and are compacted to one row with the coordinates
-of both occurrences, from which the spans are compared again before words go.
+Windows of k words that occur in several documents are found per fragment of
+their hash range, by sorting. Consecutive repeated windows that run alongside the
+same earlier document are merged to one row with the coordinates of both
+occurrences, from which the spans are compared again before words go.
 """
 
 from __future__ import annotations
