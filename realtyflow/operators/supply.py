@@ -57,19 +57,28 @@ def market_inventory(wide: DataFrame) -> DataFrame:
                     F.try_divide("active_at_end", "sales").alias("months_of_supply")))
 
 
-def time_to_sale_curve(wide: DataFrame) -> DataFrame:
-    """Share of listings still unsold after each number of days on which one sold, per PropertyType.
+def timed_listings(wide: DataFrame, *kept: str) -> DataFrame:
+    """(PropertyType, sold, day, the kept columns) of every listing that was on the market.
 
-    Listings that have not sold count as unsold for as long as they were
-    watched: to their end, or to the latest date in the table. Left out are
-    those never on the market and those with an impossible timeline.
+    ``day`` is when it sold. Listings that have not sold count as unsold for as
+    long as they were watched: to their end, or to the latest date in the
+    table. Left out are those never on the market and those with an impossible
+    timeline.
     """
     last = wide.agg(F.max(F.greatest("ListingContractDate", "CloseDate_sold")).alias("__last"))
     flagged = F.coalesce("negative_timeline_flag", F.lit(False)) | F.coalesce("negative_timeline_flag_sold", F.lit(False))
     kind = fill_unknown("PropertyType") if "PropertyType" in wide.columns else F.lit("Unknown")
-    timed = (market_spans(wide).filter(F.col("on_market") & ~flagged).crossJoin(F.broadcast(last))
-             .select(kind.alias("PropertyType"), F.col("CloseDate_sold").isNotNull().alias("sold"),
-                     elapsed_days("begin", F.coalesce("end", "__last")).alias("day")).filter("day >= 0"))
+    return (market_spans(wide).filter(F.col("on_market") & ~flagged).crossJoin(F.broadcast(last))
+            .select(kind.alias("PropertyType"), F.col("CloseDate_sold").isNotNull().alias("sold"),
+                    elapsed_days("begin", F.coalesce("end", "__last")).alias("day"), *kept).filter("day >= 0"))
+
+
+def time_to_sale_curve(wide: DataFrame) -> DataFrame:
+    """Share of listings still unsold after each number of days on which one sold, per PropertyType.
+
+    See ``timed_listings`` for which listings count, and for how long.
+    """
+    timed = timed_listings(wide)
     daily = timed.groupBy("PropertyType", "day").agg(F.count(F.lit(1)).alias("__n"), F.count_if("sold").alias("sales"))
     later = Window.partitionBy("PropertyType").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy("PropertyType").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realtyflow.functions.text import strip_text
-from realtyflow.operators import affordability, cities, comparables, models, price_index, supply
+from realtyflow.operators import affordability, cities, comparables, models, price_index, sale_speed, supply
 from realtyflow.plans.curation import curated_ledger
 from realtyflow.plans.ledgers import ledger
 from realtyflow.plans.publish import wide
@@ -79,6 +79,19 @@ def value_unsold(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     return valued, report.read()
 
 
+def speed_measures(ws: Workspace) -> DataFrame:
+    """Published listings with their time to sale and the four measures that may explain it, where all are known."""
+    def build():
+        listed = set(curated_ledger(ws, LISTINGS).columns)
+        own = wide(ws).withColumns({f"own_{c}": F.col(c) if c in listed else F.lit(None).cast("double") for c in OWN_TERMS})
+        timed = supply.timed_listings(own, *[f"own_{c}" for c in OWN_TERMS])
+        measures = {"ln_LivingArea": F.when(F.col("own_LivingArea") > 0, F.ln("own_LivingArea")), "BedroomsTotal": F.col("own_BedroomsTotal"),
+                    "ln_OriginalListPrice": F.when(F.col("own_OriginalListPrice") > 0, F.ln("own_OriginalListPrice")), RATE: F.col(f"own_{RATE}")}
+        known = " and ".join(f"abs({m}) < double('infinity')" for m in measures)
+        return timed.select("PropertyType", "sold", "day", *[c.alias(m) for m, c in measures.items()]).filter(known)
+    return ws.materialize("speed_measures", build)
+
+
 # Queries over a folder of input tables.
 
 def city_name_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,6 +110,12 @@ def time_to_sale_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return supply.time_to_sale_curve(wide(Workspace(spark, source_dir)))
 
 
+def sale_speed_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How size, asking price and the mortgage rate speed up or slow down a sale."""
+    timed = speed_measures(Workspace(spark, source_dir))
+    return sale_speed.sale_speed(timed, [c for c in timed.columns if c not in ("PropertyType", "sold", "day")])
+
+
 def comparable_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest recent sales of similar homes for every active listing."""
     ws = Workspace(spark, source_dir)

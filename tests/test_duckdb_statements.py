@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from realtyflow.plans import audit, curation, explore, ledgers, publish, sync
+from realtyflow.plans import audit, curation, explore, ledgers, publish, repair, sync
 
 CASES = [
     ("backfill_listings_ledger", ledgers.backfill_listings_ledger, ledgers.BACKFILL_LISTINGS_LEDGER_SQL),
@@ -52,6 +52,7 @@ CASES = [
     ("iqr_outliers", explore.iqr_outliers, explore.IQR_OUTLIERS_SQL),
     ("distribution_histograms", explore.distribution_histograms, explore.DISTRIBUTION_HISTOGRAMS_SQL),
     ("rate_coverage", curation.rate_coverage, curation.RATE_COVERAGE_SQL),
+    ("repair_ledgers", repair.repair_ledgers, repair.REPAIR_LEDGERS_SQL),
 ]
 
 
