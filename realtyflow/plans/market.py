@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realtyflow.functions.text import strip_text
-from realtyflow.operators import affordability, cities, comparables, models, price_index, sale_speed, supply
+from realtyflow.operators import affordability, cities, comparables, models, price_estimates, price_index, sale_speed, supply
 from realtyflow.plans.curation import curated_ledger
 from realtyflow.plans.ledgers import ledger
 from realtyflow.plans.publish import wide
@@ -79,6 +79,13 @@ def value_unsold(ws: Workspace) -> tuple[DataFrame, DataFrame]:
     return valued, report.read()
 
 
+def price_estimates_of_sales(ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Every sale's price as earlier sales suggest it, and the median errors per close month. Both are published."""
+    sold = lambda: cities.with_city_name(curated_ledger(ws, SOLD), city_names(ws))
+    estimates = ws.materialize("price_estimates", lambda: price_estimates.estimate_sales(sold()))
+    return estimates, ws.materialize("price_estimate_errors", lambda: price_estimates.estimate_errors(estimates).orderBy("Month").coalesce(1))
+
+
 def speed_measures(ws: Workspace) -> DataFrame:
     """Published listings with their time to sale and the four measures that may explain it, where all are known."""
     def build():
@@ -110,6 +117,11 @@ def time_to_sale_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return supply.time_to_sale_curve(wide(Workspace(spark, source_dir)))
 
 
+def estimate_sale_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale's price next to what earlier sales alone say about it."""
+    return price_estimates_of_sales(Workspace(spark, source_dir))[0]
+
+
 def sale_speed_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     """How size, asking price and the mortgage rate speed up or slow down a sale."""
     timed = speed_measures(Workspace(spark, source_dir))
