@@ -1,7 +1,7 @@
 """Document quality from the text and from where it was found.
 
-A classifier of the text gives each document a first probability. Means of these
-per host and per path within a host are shrunk towards the level above, the more
+A classifier of the text gives each document a first probability. Means of the
+other documents' per host and per path within a host are shrunk towards the level above, the more
 so the fewer documents a site has, with a strength learned from how much the
 sites differ. The site's log odds against the global mean are then added to the
 document's own.
@@ -69,17 +69,28 @@ def _log_odds(p: str) -> F.Column:
     return F.log(kept / (1 - kept))
 
 
-def site_posteriors(evidence: DataFrame) -> DataFrame:
-    """(host, path, host_quality, path_quality, site_log_odds) from documents (host, path, text_quality)."""
+def with_site_quality(evidence: DataFrame) -> DataFrame:
+    """Documents (host, path, text_quality, ...) with host_quality, path_quality and quality.
+
+    A site's means are those of its other documents, so that no text counts
+    twice. One row per path is joined back, never a site's documents.
+    """
     paths = evidence.groupBy("host", "path").agg(F.sum("text_quality").alias("good"), F.count("*").alias("n")).checkpoint()
     hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    total = hosts.agg((F.sum("good") / F.sum("n")).alias("mean")).first()["mean"] or 0.5
+    total = float(hosts.agg((F.sum("good") / F.sum("n")).alias("mean")).first()["mean"] or 0.5)
     by_host, by_path = _strength(hosts), _strength(paths)
-    hosts = hosts.select(F.col("host").alias("__host"), ((F.col("good") + by_host * total) / (F.col("n") + by_host)).alias("host_quality"))
-    return (paths.join(hosts, F.col("host").eqNullSafe(F.col("__host")))
-            .withColumn("path_quality", (F.col("good") + by_path * F.col("host_quality")) / (F.col("n") + by_path))
-            .withColumn("global_quality", F.lit(float(total)))
-            .select("host", "path", "host_quality", "path_quality", (_log_odds("path_quality") - _log_odds("global_quality")).alias("site_log_odds")))
+    sites = (paths.select(F.col("host").alias("__host"), F.col("path").alias("__path"), F.struct("good", "n").alias("__in_path"))
+             .join(hosts.select(F.col("host").alias("__same"), F.struct("good", "n").alias("__in_host")), F.col("__host").eqNullSafe(F.col("__same"))))
+
+    def shrunken(site: str, strength: float, prior: F.Column) -> F.Column:
+        return (F.col(f"{site}.good") - F.col("text_quality") + strength * prior) / (F.col(f"{site}.n") - 1 + strength)
+
+    return (evidence.join(sites, F.col("host").eqNullSafe(F.col("__host")) & F.col("path").eqNullSafe(F.col("__path")))
+            .withColumn("host_quality", shrunken("__in_host", by_host, F.lit(total)))
+            .withColumn("path_quality", shrunken("__in_path", by_path, F.col("host_quality")))
+            .withColumn("global_quality", F.lit(total))
+            .withColumn("quality", 1 / (1 + F.exp(-(_log_odds("text_quality") + _log_odds("path_quality") - _log_odds("global_quality")))))
+            .select(*evidence.columns, "host_quality", "path_quality", "quality"))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", row: str | None = None) -> DataFrame:
@@ -107,9 +118,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
             yield pa.record_batch({"doc_id": batch.column(0), "host": batch.column(2), "path": batch.column(3), "row": batch.column(4), "text_quality": quality})
 
     evidence = docs.mapInArrow(run, "doc_id long, host string, path string, row long, text_quality double").checkpoint()
-    sites = site_posteriors(evidence).withColumnsRenamed({"host": "__host", "path": "__path"})
-    return (evidence.join(sites, F.col("host").eqNullSafe(F.col("__host")) & F.col("path").eqNullSafe(F.col("__path")))
-            .withColumn("quality", 1 / (1 + F.exp(-(_log_odds("text_quality") + F.col("site_log_odds")))))
+    return (with_site_quality(evidence)
             .select("doc_id", held_out().alias("held_out"), "text_quality", "host_quality", "path_quality", "quality", (F.col("quality") >= MIN_QUALITY).alias("keep"), *([F.col("row").alias(row)] if row else [])))
 
 

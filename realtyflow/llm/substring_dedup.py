@@ -21,6 +21,8 @@ from realtyflow.llm.marks import likely_members
 from realtyflow.session import shared_dir
 
 WINDOW_WORDS = 13
+# Characters of text whose windows one fragment holds, about 24 bytes for each word, however large the corpus is.
+FRAGMENT_CHARACTERS = 50_000_000
 
 _PATHS = "doc_id long, start int, words int, source_id long, source_start int"
 _COORDINATES = ("docs", "starts", "sources", "source_starts")
@@ -51,12 +53,15 @@ def _by_document(fragments: int, docs: np.ndarray, *rest: np.ndarray) -> pa.Reco
     return pa.record_batch({"fragment": pa.array(full.astype(np.int32)), **{n: pa.array(v, pa.binary()) for n, v in columns.items()}})
 
 
-def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
+def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS, fragment_characters: int = FRAGMENT_CHARACTERS) -> DataFrame:
     """Paths of repeated edges: where they run in a document and in the earlier one that has them.
 
-    One row (doc_id, start, words, source_id, source_start) per path, in word positions.
+    One row (doc_id, start, words, source_id, source_start) per path, in word
+    positions. The number of fragments grows with the texts, so that none needs
+    more memory on a larger corpus.
     """
-    fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    fragments = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-characters // fragment_characters))
 
     def edges(batches: Iterator[pa.RecordBatch], repeated: bool) -> Iterator[pa.RecordBatch]:
         """Within a slice of texts only the earliest document with an edge needs to look further."""

@@ -103,6 +103,11 @@ def test_repeated_passages_equal_brute_force(docs):
     assert {r["doc_id"]: tuple(r)[1:] for r in substring_dedup.remove_repeated_passages(docs).collect()} == want
 
 
+def test_repeated_passages_are_the_same_in_many_fragments(docs):
+    paths = lambda **size: sorted(map(tuple, substring_dedup.repeated_paths(docs, **size).collect()))
+    assert paths() == paths(fragment_characters=300) != []
+
+
 def test_quality_measures_equal_brute_force(docs):
     for r in quality_rules.apply_rules(docs).collect():
         t = texts(docs)[r["doc_id"]]
@@ -254,3 +259,59 @@ def test_a_small_archive_and_one_text_in_a_third_of_all_rows(spark):
         groups[t].append(i)
     got = {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.deduplicate(docs.filter("doc_id < 5"), docs.filter("doc_id >= 5")).collect()}
     assert got == {i: (min(g), len(g)) for g in groups.values() for i in g}
+
+
+def test_sites_are_judged_by_their_other_documents(spark):
+    draw = random.Random(1)
+    rows = [(i, host, path, min(.99, max(.01, draw.gauss(mean, .2)))) for i, (host, path, mean) in enumerate(
+        [("a", "x", .9)] * 60 + [("a", None, .6)] * 9 + [("b", "x", .2)] * 40 + [(None, "x", .5)] * 20 + [("single", "y", .1)])]
+
+    def means(key):
+        sites = defaultdict(list)
+        for r in rows:
+            sites[key(r)].append(r[3])
+        return sites
+
+    hosts, paths, every = means(lambda r: r[1]), means(lambda r: r[1:3]), [r[3] for r in rows]
+    mean = sum(every) / len(every)
+
+    def strength(sites):
+        spread = sum(sum(s) ** 2 / len(s) for s in sites.values()) / len(every) - mean ** 2 - mean * (1 - mean) * len(sites) / len(every)
+        return min(10_000, max(5, mean * (1 - mean) / spread - 1)) if spread > 0 else 10_000
+
+    odds = lambda p: p / (1 - p)
+    for r in quality_classifier.with_site_quality(spark.createDataFrame(rows, "doc_id long, host string, path string, text_quality double")).collect():
+        others = lambda site, k, prior: (sum(site) - r["text_quality"] + k * prior) / (len(site) - 1 + k)
+        host = others(hosts[r["host"]], strength(hosts), mean)
+        path = others(paths[r["host"], r["path"]], strength(paths), host)
+        both = odds(r["text_quality"]) * odds(path) / odds(mean)
+        assert (r["host_quality"], r["path_quality"], r["quality"]) == pytest.approx((host, path, both / (1 + both)))
+
+
+def test_mix_targets_equal_sharing_in_turns(spark):
+    """Sources that are full leave their excess to the others, until none has too much."""
+    sizes = {"Z": 5000, "a": 40, "b": 900, "é": 10, "𝒳": 3000, None: 200}
+    weight = dict(zip(sizes, (3, 1, 2) * 2))
+    want, left, still = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while still:
+        share = {s: left * weight[s] / sum(weight[o] for o in still) for s in still}
+        full = {s for s in still if share[s] > 2 * sizes[s]}
+        want |= {s: 2 * sizes[s] for s in full} or share
+        left, still = left - sum(2 * sizes[s] for s in full), still - full if full else set()
+    rows = [(s, size // 10) for s, size in sizes.items() for _ in range(10)]
+    got = {r["source"]: r["target"] for r in source_mix.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_matched_insults_equal_a_search_per_word():
+    """Words, beginnings and weights are made up for the test."""
+    draw = random.Random(7)
+    lexicon = {"".join(draw.choices("ab", k=draw.randrange(2, 5))): draw.uniform(1, 3) for _ in range(9)} | {"tra": 2.0, "idiot": 3.0}
+    for _ in range(200):
+        words = draw.choices(["trash", "can", "canal", "idiot", "proof", "idiots", *("".join(draw.choices("abc", k=4)) for _ in range(6))], k=draw.randrange(12))
+        text = "".join(f" {w}" for w in words)
+        weights = []
+        for i, word in enumerate(words):
+            excepted = any(" ".join(words[i:]).startswith(phrase) for phrase in toxicity.EXCEPTIONS)
+            weights += [max(w for b, w in lexicon.items() if word.startswith(b))] if not excepted and any(word.startswith(b) for b in lexicon) else []
+        assert toxicity.matched(toxicity.automaton(lexicon), text) == pytest.approx((sum(weights), max(weights, default=0), len(words)))
