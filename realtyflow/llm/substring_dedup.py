@@ -61,7 +61,12 @@ def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS, fragment_characters:
     more memory on a larger corpus.
     """
     characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    fragments = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-characters // fragment_characters))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = max(tasks, -(-characters // fragment_characters))
+
+    def by_fragment(packed: DataFrame):
+        """Fragments dealt in turn: hashed, several of them would meet in one task while others have none."""
+        return packed.repartitionById(tasks, F.col("fragment")).groupBy("fragment")
 
     def edges(batches: Iterator[pa.RecordBatch], repeated: bool) -> Iterator[pa.RecordBatch]:
         """Within a slice of texts only the earliest document with an edge needs to look further."""
@@ -96,9 +101,8 @@ def repeated_paths(docs: DataFrame, k: int = WINDOW_WORDS, fragment_characters:
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
     packed = "fragment int, " + ", ".join(f"{c} binary" for c in _COORDINATES)
     within = texts.mapInArrow(lambda batches: edges(batches, repeated=True), packed)
-    between = (texts.mapInArrow(lambda batches: edges(batches, repeated=False), "fragment int, grams binary, docs binary, starts binary")
-               .groupBy("fragment").applyInArrow(across, packed))
-    return within.unionByName(between).groupBy("fragment").applyInArrow(compact, _PATHS)
+    between = by_fragment(texts.mapInArrow(lambda batches: edges(batches, repeated=False), "fragment int, grams binary, docs binary, starts binary")).applyInArrow(across, packed)
+    return by_fragment(within.unionByName(between)).applyInArrow(compact, _PATHS)
 
 
 def _kept(parts: list[bytes], spans: list[tuple[int, int]]) -> tuple[int, int, str]:
