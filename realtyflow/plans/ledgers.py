@@ -9,6 +9,8 @@ readable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,19 @@ def ledger(ws: Workspace, spec: LedgerSpec, prefix: str | None = None) -> DataFr
                           lambda: build_ledger(_checked_rows(ws, spec, prefix), spec), (spec.export_table,))
 
 
+def ledger_columns(ws: Workspace, spec: LedgerSpec, columns: Sequence[str]) -> DataFrame:
+    """These columns of the newest published ledger; if there is none, of the export rows that make it up.
+
+    The exports then go through the same key check and the same choice of rows,
+    but no other columns are moved and no ledger is written.
+    """
+    published = ws.output(_ledger_name(spec, None), tables=(spec.export_table,)).read()
+    if published is not None:
+        return published.select(*columns)
+    rows = _checked_rows(ws, spec, None).select(*EXPORT_ORDER, *dict.fromkeys([KEY, *columns]))
+    return keep_last(rows, [KEY], EXPORT_ORDER).select(*columns)
+
+
 # Queries over a folder of input tables.
 
 def backfill_listings_ledger(spark: SparkSession, source_dir: str) -> DataFrame:

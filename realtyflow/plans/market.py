@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from realtyflow.functions.text import strip_text
 from realtyflow.operators import affordability, cities, comparables, models, price_estimates, price_index, sale_speed, supply
 from realtyflow.plans.curation import curated_ledger
-from realtyflow.plans.ledgers import ledger
+from realtyflow.plans.ledgers import ledger_columns
 from realtyflow.plans.publish import wide
 from realtyflow.schema import KEY, LISTINGS, RATE, SOLD
 from realtyflow.sources.tables import Workspace
@@ -26,7 +26,7 @@ OWN_TERMS = ("LivingArea", "BedroomsTotal", "OriginalListPrice", RATE)
 def city_names(ws: Workspace) -> DataFrame:
     """Published names of all city texts of both ledgers."""
     def build():
-        return cities.city_names(ledger(ws, LISTINGS).select("City").unionByName(ledger(ws, SOLD).select("City")))
+        return cities.city_names(ledger_columns(ws, LISTINGS, ["City"]).unionByName(ledger_columns(ws, SOLD, ["City"])))
     return ws.materialize("city_names", build, (LISTINGS.export_table, SOLD.export_table))
 
 
