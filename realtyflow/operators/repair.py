@@ -16,6 +16,7 @@ NUMBERS = ("OriginalListPrice", "LivingArea", "BedroomsTotal", "BathroomsTotalIn
 ABOVE_ZERO = ("OriginalListPrice", "LivingArea")
 TEXTS = ("City", "PostalCode", "PropertyType", "PropertySubType")
 COORDINATES = ("Latitude", "Longitude")
+FIELDS = (*DATES, *NUMBERS, *TEXTS, *COORDINATES)
 
 
 def _good_number(name: str) -> Column:

@@ -49,9 +49,13 @@ class CurationReport:
         self.rows_without_rate = rows_without_rate
 
 
-def curate_frame(ws: Workspace, spec: LedgerSpec, raw: DataFrame) -> DataFrame:
-    """Curate a given raw ledger: profile it, drop sparse columns, type, flag and add rates."""
-    rows = missing_rates(raw, [c for c in spec.fields if c in raw.columns]).collect()
+def curate_frame(ws: Workspace, spec: LedgerSpec, raw: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Curate a given raw ledger: profile it, drop sparse columns, type, flag and add rates.
+
+    ``profile`` are its columns' missing rates, if the caller has a cheaper way to them.
+    """
+    profile = missing_rates(raw, [c for c in spec.fields if c in raw.columns]) if profile is None else profile
+    rows = profile.collect()
     dropped = sparse_columns({r["column_name"]: r["missing_rate"] for r in rows})
     return enrich_with_rates(curate(raw, list(dropped)), spec.date_column, monthly_rate_table(ws))
 

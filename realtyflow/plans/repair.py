@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from realtyflow.operators import repair
+from realtyflow.operators.curation import missing_rates
 from realtyflow.plans import sql_text
 from realtyflow.plans.curation import curate_frame
 from realtyflow.plans.ledgers import ledger
@@ -26,10 +27,19 @@ def lost_values(ws: Workspace, spec: LedgerSpec) -> DataFrame:
                           (spec.export_table,))
 
 
+def repaired_profile(raw: DataFrame, lost: DataFrame) -> DataFrame:
+    """Missing rate of every column after repair; only columns that repair can change are joined with the lost values."""
+    changed = [c for c in raw.columns if c in repair.FIELDS]
+    repaired = repair.repaired_ledger(raw.select(KEY, *changed), lost)
+    return missing_rates(raw, [c for c in raw.columns if c not in changed]).unionByName(missing_rates(repaired, changed))
+
+
 def repaired_curated_ledger(ws: Workspace, spec: LedgerSpec) -> DataFrame:
     """Published curated ledger after repair; flags, month and rate follow from the repaired values."""
-    return ws.materialize(f"repaired_{spec.name}",
-                          lambda: curate_frame(ws, spec, repair.repaired_ledger(ledger(ws, spec), lost_values(ws, spec))))
+    def build():
+        raw, lost = ledger(ws, spec), lost_values(ws, spec)
+        return curate_frame(ws, spec, repair.repaired_ledger(raw, lost), repaired_profile(raw, lost))
+    return ws.materialize(f"repaired_{spec.name}", build)
 
 
 # Query over a folder of input tables.

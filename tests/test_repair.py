@@ -1,8 +1,10 @@
 """Repair of ledgers, on made-up export rows whose last one lost or garbled values."""
 
-from realtyflow.operators.repair import repairs
+from realtyflow.operators.curation import missing_rates
+from realtyflow.operators.repair import FIELDS, repaired_ledger, repairs
 from realtyflow.plans import repair
 from realtyflow.plans.curation import curated_ledger
+from realtyflow.plans.ledgers import ledger
 from realtyflow.schema import KEY, LISTINGS, RATE
 from realtyflow.sources.tables import Workspace
 from tests.helpers import utc
@@ -40,3 +42,20 @@ def test_lost_values_come_back_from_the_latest_good_row(spark, tables):
     assert (after["a"]["City"], after["a"]["LivingArea"], after["a"][RATE], after["a"]["year_month"]) == (" New ", 900.0, 6.5, "2025-02")
     assert before["a"]["invalid_coordinates_flag"] and not after["a"]["invalid_coordinates_flag"]
     assert repairs(repair.lost_values(ws, LISTINGS).limit(0)).count() == 0
+
+
+def test_profile_after_repair_joins_only_columns_that_repair_changes(spark, tables, monkeypatch):
+    # Made-up exports: the last row of a lost its city and place.
+    tables.exports("listing_exports", [
+        {"export_file": "listings_202501.csv", "line_no": 2, KEY: "a", "City": "Old", "Latitude": "34.5", "Longitude": "-118.5"},
+        {"export_file": "listings_202502.csv", "line_no": 2, KEY: "a", "ListPrice": "5"},
+        {"export_file": "listings_202502.csv", "line_no": 3, KEY: "b", "Levels": "One"}])
+    tables.rates([("2025-02-06", "6.5")])
+    ws, joined = Workspace(spark, tables.dir), []
+    monkeypatch.setattr(repair.repair, "repaired_ledger", lambda raw, lost: joined.append(set(raw.columns)) or repaired_ledger(raw, lost))
+    repair.repaired_curated_ledger(ws, LISTINGS)
+    assert sorted(map(len, joined)) == [len({KEY, *FIELDS}), len(set(LISTINGS.fields))]
+    raw, lost = ledger(ws, LISTINGS), repair.lost_values(ws, LISTINGS)
+    rates = lambda df: {r["column_name"]: r["missing_rate"] for r in df.collect()}
+    got = rates(repair.repaired_profile(raw, lost))
+    assert got == rates(missing_rates(repaired_ledger(raw, lost))) and got["City"] == got["Latitude"] == 0.5
