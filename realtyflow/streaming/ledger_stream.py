@@ -72,18 +72,18 @@ def stream_tables(ws: Workspace, spec: LedgerSpec) -> tuple[str, ...]:
 
 
 def _batch_records(pages: DataFrame, spec: LedgerSpec):
-    """Records a micro-batch applies, and (records read, records taken) from the key check."""
+    """Records a micro-batch read, parsed once and persisted, those it applies, and the numbers of both from the key check."""
     feed.validate_pages(pages)
-    recs = feed.feed_records(pages, spec.fields)
+    recs = feed.feed_records(pages, spec.fields).persist()
     taken = (F.coalesce(F.col("MlsStatus") == F.lit("Closed"), F.lit(False))
              if spec.closed_only else F.lit(True))
     check = recs.agg(F.count(F.lit(1)).alias("read"), F.count_if(taken).alias("taken"),
                      F.count_if(taken & is_blank(KEY)).alias("bad")).first()
     if check["bad"]:
+        recs.unpersist()
         raise DataValidationError(f"{spec.name} feed: {KEY} is null or blank")
-    recs = recs.filter(taken)
-    return (recs.withColumn(ARRIVAL, arrival(F.col("batch_id"), F.col("page_no"), F.col("position"))),
-            check["read"], check["taken"])
+    applied = recs.filter(taken).withColumn(ARRIVAL, arrival(F.col("batch_id"), F.col("page_no"), F.col("position")))
+    return recs, applied, check["read"], check["taken"]
 
 
 def _previous_version(table, version: int):
@@ -120,9 +120,10 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
         version = batch_id + 2
         if log.has_version(version):
             return
-        batch = batch.persist()
+        batch = feed.spread(batch).persist()
+        parsed = None
         try:
-            records, read, taken = _batch_records(batch, spec)
+            parsed, records, read, taken = _batch_records(batch, spec)
             previous = _previous_version(log, version)
             if previous is not None:
                 rows_before = log.read(previous).first()["rows_after"]
@@ -137,6 +138,8 @@ def stream_ledger(ws: Workspace, spec: LedgerSpec, name: str | None = None) -> D
             log.publish(ws.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1), version=version)
         finally:
             batch.unpersist()
+            if parsed is not None:
+                parsed.unpersist()
 
     stream = page_stream(ws, spec)
     query = (stream.writeStream.foreachBatch(apply)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from realtyflow.operators.validate import DataValidationError
 from realtyflow.plans import sync
 from realtyflow.schema import LISTINGS
+from realtyflow.sources import feed
 from realtyflow.sources.feed import PageShapeError
 from realtyflow.sources.tables import Workspace
 from realtyflow.streaming import ledger_stream
@@ -246,3 +247,15 @@ def test_typed_long_puts_each_value_in_its_type(spark):
     assert got == {"a": ("t", None, None, None), "b": (None, 1.5, None, None),
                    "c": (None, None, utc(2026, 1, 1), None), "d": (None, None, None, True),
                    "e": (None, None, None, None)}
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark, tables):
+    body = '{"value": [{"ListingKey": "%d"}]}'
+    tables.pages([(i, "listings", 0, i, utc(2026, 1, 1), body % i) for i in range(40)])
+    pages = spark.read.parquet(f"{tables.dir}/feed_pages.parquet")
+    assert pages.rdd.getNumPartitions() == 1
+    records = feed.feed_records(feed.spread(pages), ["ListingKey"])
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan[plan.index("Exchange"):]
+    assert sorted(int(r["ListingKey"]) for r in records.collect()) == list(range(40))
