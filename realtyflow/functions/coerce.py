@@ -37,8 +37,8 @@ def parse_timestamp(col: Column | str) -> Column:
     impossible dates included, is null.
     """
     text = strip_text(_col(col))
-    # A cast wants seconds where an offset follows the time.
-    full = F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-].*)$", "$1:00$2")
+    # A cast wants seconds where an offset follows the time. Most dates have no time.
+    full = F.when(F.length(text) > 10, F.regexp_replace(text, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-].*)$", "$1:00$2")).otherwise(text)
     return (
         F.when(text.rlike(ISO_DATE_PATTERN), full.try_cast("timestamp"))
         .when(text.rlike(US_DATE_PATTERN), F.try_to_timestamp(text, F.lit("MM/dd/yyyy")))

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from realtyflow.schema import MISSING_TOKENS
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, ideographic spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# All Unicode white space (tabs, line ends, no-break spaces, ideographic spaces).
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_text(col: Column | str) -> Column:
     """Text with surrounding Unicode white space removed; null stays null.
 
-    ``trim`` only removes ASCII spaces, so keys padded with tabs or no-break
-    spaces would not match their clean spelling.
+    ``trim`` alone only removes ASCII spaces, so keys padded with tabs or no-break
+    spaces would not match their clean spelling. It is given the characters, as
+    a pattern would be tried at every character of every value.
     """
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column | str) -> Column:

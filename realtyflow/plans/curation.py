@@ -14,7 +14,7 @@ from realtyflow.operators.curation import curate, missing_rates, sparse_columns
 from realtyflow.operators.rates import (enrich_with_rates, monthly_rates, rate_gaps,
                                         require_valid_dates, weekly_rates)
 from realtyflow.plans.ledgers import ledger
-from realtyflow.schema import LEDGERS, LISTINGS, RATE, SOLD, LedgerSpec
+from realtyflow.schema import DASHBOARD_FIELDS, LEDGERS, LISTINGS, RATE, SOLD, LedgerSpec
 from realtyflow.sources.tables import Workspace
 
 RATE_TABLE = "rate_observations"
@@ -52,9 +52,10 @@ class CurationReport:
 def curate_frame(ws: Workspace, spec: LedgerSpec, raw: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Curate a given raw ledger: profile it, drop sparse columns, type, flag and add rates.
 
-    ``profile`` are its columns' missing rates, if the caller has a cheaper way to them.
+    Only dashboard columns are profiled, as no others are kept. ``profile`` are their
+    missing rates, if the caller has a cheaper way to them.
     """
-    profile = missing_rates(raw, [c for c in spec.fields if c in raw.columns]) if profile is None else profile
+    profile = missing_rates(raw, [c for c in spec.fields if c in raw.columns and c in DASHBOARD_FIELDS]) if profile is None else profile
     rows = profile.collect()
     dropped = sparse_columns({r["column_name"]: r["missing_rate"] for r in rows})
     return enrich_with_rates(curate(raw, list(dropped)), spec.date_column, monthly_rate_table(ws))

@@ -11,7 +11,7 @@ from realtyflow.operators.rates import enrich_with_rates, monthly_rates, weekly_
 from realtyflow.operators.validate import DataValidationError
 from realtyflow.operators.wide import wide_table
 from realtyflow.plans import curation, publish
-from realtyflow.schema import FLAG_COLUMNS, REQUIRED_FIELDS
+from realtyflow.schema import DASHBOARD_FIELDS, FLAG_COLUMNS, LISTINGS, REQUIRED_FIELDS
 from tests.helpers import utc
 
 WEEKLY = [("2026-01-01", "6.0"), ("2026-01-08", "6.2"), ("2026-02-05", "."), ("2026-02-12", "6.4"),
@@ -191,6 +191,18 @@ def test_curate_and_publish_jobs(spark, tables):
     assert row["number_value"] == 110.0 and row["text_value"] is None
 
 
+def test_curating_a_ledger_profiles_dashboard_columns_only(spark, tables, monkeypatch):
+    # Made-up ledger and rates for the test.
+    tables.exports("listing_exports", [{"export_file": "listings_202601.csv", "line_no": 2, "ListingKey": "a", "City": "X"}])
+    tables.rates([("2026-01-01", "6.5")])
+    profiled, measure = [], curation.missing_rates
+    monkeypatch.setattr(curation, "missing_rates", lambda df, columns: profiled.extend(columns) or measure(df, columns))
+    ws = curation.Workspace(spark, tables.dir)
+    curated = curation.curate_frame(ws, LISTINGS, curation.ledger(ws, LISTINGS))
+    assert set(profiled) == set(DASHBOARD_FIELDS) & set(LISTINGS.fields)
+    assert curated.columns == [*REQUIRED_FIELDS, *FLAG_COLUMNS, "year_month", "rate_30yr_fixed"]
+
+
 def test_city_centroids_leave_out_invalid_coordinates_only(spark, tables):
     from realtyflow.plans import audit
     # Made-up listings for the test; the third has a lost longitude sign.

@@ -41,6 +41,13 @@ def test_identifiers_strip_unicode_space_and_keep_text(spark):
     assert got == ["007", "02134", "1000", "a b", None]
 
 
+def test_every_white_space_character_is_stripped_without_a_pattern(spark):
+    spaces = [c for c in map(chr, range(0x3100)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f"]
+    # Made-up keys for the test.
+    assert _one_col(spark, [f"{c}{c}a{c}b{c}" for c in spaces] + ["\x1ca", "\u200ba"], strip_text) == [f"a{c}b" for c in spaces] + ["\x1ca", "\u200ba"]
+    assert "regexp" not in str(strip_text("v"))
+
+
 def test_fill_unknown_and_missing_tokens(spark):
     assert _one_col(spark, ["  Irvine ", "  ", None, "92602.0"], fill_unknown) == [
         "Irvine", "Unknown", "Unknown", "92602.0"]
